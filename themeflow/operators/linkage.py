@@ -40,83 +40,129 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-def _initial_state(distances: DataFrame, tickers: DataFrame) -> tuple[DataFrame, DataFrame]:
+KEY_TYPE = "struct<h:double,l:string,r:string>"
+
+# One table carries a round's whole state, told apart by ``kind``: the pair
+# table over current clusters, the current clusters with their sizes, and
+# the merges made in the round. Writing it once per round cuts the lineage
+# with a single job.
+STATE_TYPES = {
+    "a": "string",
+    "b": "string",
+    "dsum": SUM_TYPE,
+    "cnt": "bigint",
+    "size": "bigint",
+    "ekey": KEY_TYPE,
+    "round": "int",
+    "height": "double",
+}
+
+
+def _rows(kind: str, **cols) -> list:
+    types = STATE_TYPES
+    out = []
+    for name in ["kind", *STATE_TYPES]:
+        if name == "kind":
+            out.append(F.lit(kind).alias("kind"))
+        elif name in cols:
+            out.append(cols[name].cast(types[name]).alias(name))
+        else:
+            out.append(F.lit(None).cast(types[name]).alias(name))
+    return out
+
+
+def _initial_state(distances: DataFrame, tickers: DataFrame) -> DataFrame:
     pairs = distances.select(
-        F.col("ticker_a").alias("a"),
-        F.col("ticker_b").alias("b"),
-        F.col("distance").cast(SUM_TYPE).alias("dsum"),
-        F.lit(1).cast("long").alias("cnt"),
+        *_rows("pair", a=F.col("ticker_a"), b=F.col("ticker_b"), dsum=F.col("distance"), cnt=F.lit(1))
+    )
+    clusters = tickers.select("ticker").distinct().select(*_rows("cluster", a=F.col("ticker"), size=F.lit(1)))
+    return pairs.unionByName(clusters)
+
+
+ROUND_MERGES_SQL = """
+WITH pairs AS (SELECT a, b, dsum, cnt FROM {state} WHERE kind = 'pair'),
+clusters AS (SELECT a AS id, size, ekey FROM {state} WHERE kind = 'cluster'),
+keyed AS (SELECT named_struct('h', CAST(dsum AS DOUBLE) / cnt, 'l', a, 'r', b) AS k FROM pairs),
+ends AS (SELECT k.l AS x, k FROM keyed UNION ALL SELECT k.r AS x, k FROM keyed),
+nearest AS (SELECT x, min(k) AS k FROM ends GROUP BY x),
+mutual AS (SELECT k FROM nearest GROUP BY k HAVING count(*) = 2)
+SELECT m.k.l AS left_min, m.k.r AS right_min, m.k.h AS height,
+       ca.size + cb.size AS size, greatest(m.k, ca.ekey, cb.ekey) AS ekey
+FROM mutual m JOIN clusters ca ON m.k.l = ca.id JOIN clusters cb ON m.k.r = cb.id
+"""
+
+NEXT_STATE_SQL = """
+WITH pairs AS (SELECT a, b, dsum, cnt FROM {state} WHERE kind = 'pair'),
+clusters AS (SELECT a AS id, size, ekey FROM {state} WHERE kind = 'cluster'),
+moved AS (
+  SELECT coalesce(ra.left_min, p.a) AS x, coalesce(rb.left_min, p.b) AS y, p.dsum, p.cnt
+  FROM pairs p
+  LEFT JOIN {merged} ra ON p.a = ra.right_min
+  LEFT JOIN {merged} rb ON p.b = rb.right_min),
+new_pairs AS (
+  SELECT least(x, y) AS a, greatest(x, y) AS b, sum(dsum) AS dsum, sum(cnt) AS cnt
+  FROM moved WHERE x <> y GROUP BY least(x, y), greatest(x, y)),
+kept AS (
+  SELECT c.id, c.size, c.ekey FROM clusters c
+  LEFT ANTI JOIN {merged} m1 ON c.id = m1.left_min
+  LEFT ANTI JOIN {merged} m2 ON c.id = m2.right_min)
+SELECT 'pair' AS kind, a, b, CAST(dsum AS {sum_type}) AS dsum, cnt,
+       CAST(NULL AS BIGINT) AS size, CAST(NULL AS {key_type}) AS ekey, CAST(NULL AS INT) AS round,
+       CAST(NULL AS DOUBLE) AS height
+FROM new_pairs
+UNION ALL SELECT 'cluster', id, NULL, NULL, NULL, size, ekey, NULL, NULL FROM kept
+UNION ALL SELECT 'cluster', left_min, NULL, NULL, NULL, size, ekey, NULL, NULL FROM {merged}
+UNION ALL SELECT 'merge', left_min, right_min, NULL, NULL, size, ekey, {round}, height FROM {merged}
+"""
+
+
+def _round_merges(state: DataFrame) -> DataFrame:
+    """The mutual-nearest-neighbour merges of one round."""
+    return state.sparkSession.sql(ROUND_MERGES_SQL, state=state)
+
+
+def _next_state(state: DataFrame, merged: DataFrame, r: int) -> DataFrame:
+    """The state after applying a round's merges: relabelled pairs, clusters and the merges."""
+    return state.sparkSession.sql(
+        NEXT_STATE_SQL.replace("{sum_type}", SUM_TYPE).replace("{key_type}", KEY_TYPE).replace("{round}", str(int(r))),
+        state=state,
+        merged=merged,
     )
-    key_type = "struct<h:double,l:string,r:string>"
-    clusters = tickers.select(
-        F.col("ticker").alias("id"), F.lit(1).cast("long").alias("size"), F.lit(None).cast(key_type).alias("ekey")
-    ).distinct()
-    return pairs, clusters
 
 
-def merge_rounds(spark: SparkSession, distances: DataFrame, tickers: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """All merges of the tree: ``(round, left_min, right_min, height, size, ekey)``."""
+def _kind_counts() -> dict:
+    return {
+        "pairs": F.count_if(F.col("kind") == "pair"),
+        "merges": F.count_if(F.col("kind") == "merge"),
+    }
+
+
+def merge_rounds(spark: SparkSession, distances: DataFrame, tickers: DataFrame) -> DataFrame:
+    """All merges of the tree: ``(round, left_min, right_min, height, size, ekey)``.
+
+    Every round merges at least the globally closest pair, so there are at
+    most N - 1 rounds; usually far fewer, as many pairs merge at once.
+    """
     checkpoint_root(spark)
-    pairs, clusters = _initial_state(distances, tickers)
-    pairs, clusters = _checkpoint(pairs), _checkpoint(clusters)
+    kinds = _kind_counts()
+    state = materialize(_initial_state(distances, tickers), observe=kinds)
     rounds: list[DataFrame] = []
     r = 0
-    while not pairs.isEmpty():
+    while kinds["pairs"] > 0:
         r += 1
-        if max_rounds is not None and r > max_rounds:
-            raise RuntimeError("average linkage did not converge")
-        height = F.col("dsum").cast("double") / F.col("cnt")
-        keyed = pairs.select(F.struct(height.alias("h"), F.col("a").alias("l"), F.col("b").alias("r")).alias("k"))
-        ends = keyed.select(F.col("k.l").alias("x"), "k").unionByName(keyed.select(F.col("k.r").alias("x"), "k"))
-        nearest = ends.groupBy("x").agg(F.min("k").alias("k"))
-        mutual = nearest.groupBy("k").count().where(F.col("count") == 2).select("k")
-        left = clusters.select(F.col("id").alias("la"), F.col("size").alias("sa"), F.col("ekey").alias("ea"))
-        right = clusters.select(F.col("id").alias("rb"), F.col("size").alias("sb"), F.col("ekey").alias("eb"))
-        merged = (
-            mutual.join(left, F.col("k.l") == F.col("la"))
-            .join(right, F.col("k.r") == F.col("rb"))
-            .select(
-                F.lit(r).alias("round"),
-                F.col("k.l").alias("left_min"),
-                F.col("k.r").alias("right_min"),
-                F.col("k.h").alias("height"),
-                (F.col("sa") + F.col("sb")).alias("size"),
-                F.greatest("k", "ea", "eb").alias("ekey"),
-            )
-        )
-        merged = _checkpoint(merged)
-        if merged.isEmpty():
+        found = {"merges": F.count("*")}
+        merged = materialize(_round_merges(state), observe=found)
+        if found["merges"] == 0:
             raise RuntimeError("no mutual nearest neighbours found; distances must be comparable numbers")
-        rounds.append(merged)
-
-        relabel = merged.select(F.col("right_min").alias("old"), F.col("left_min").alias("new"))
-        gone = merged.select(F.col("left_min").alias("id")).unionByName(merged.select(F.col("right_min").alias("id")))
-        clusters = _checkpoint(
-            clusters.join(gone, "id", "left_anti").unionByName(
-                merged.select(F.col("left_min").alias("id"), "size", "ekey")
-            )
-        )
-        ra = relabel.select(F.col("old").alias("a"), F.col("new").alias("na"))
-        rb = relabel.select(F.col("old").alias("b"), F.col("new").alias("nb"))
-        moved = (
-            pairs.join(ra, "a", "left")
-            .join(rb, "b", "left")
-            .select(F.coalesce("na", "a").alias("x"), F.coalesce("nb", "b").alias("y"), "dsum", "cnt")
-            .where(F.col("x") != F.col("y"))
-        )
-        pairs = _checkpoint(
-            moved.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(
-                F.sum("dsum").cast(SUM_TYPE).alias("dsum"), F.sum("cnt").alias("cnt")
-            )
-        )
+        kinds = _kind_counts()
+        state = materialize(_next_state(state, merged, r), observe=kinds)
+        rounds.append(state.where(F.col("kind") == "merge"))
     if not rounds:
-        return spark.createDataFrame(
-            [], "round int, left_min string, right_min string, height double, size bigint, ekey struct<h:double,l:string,r:string>"
-        )
+        return spark.createDataFrame([], f"round int, left_min string, right_min string, height double, size bigint, ekey {KEY_TYPE}")
     out = rounds[0]
     for df in rounds[1:]:
         out = out.unionByName(df)
-    return out
+    return out.select("round", F.col("a").alias("left_min"), F.col("b").alias("right_min"), "height", "size", "ekey")
 
 
 def order_merges(merges: DataFrame) -> DataFrame:

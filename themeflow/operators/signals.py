@@ -36,8 +36,12 @@ def attach_clusters(measures: DataFrame, cluster_map: DataFrame) -> DataFrame:
     )
 
 
-def cluster_daily_means(bar_rows: DataFrame, flow_rows: DataFrame, cluster_map: DataFrame) -> DataFrame:
-    """Per theme and day: member means, plus whether the theme has bars and flow rows at all."""
+def cluster_day_means(bar_rows: DataFrame, flow_rows: DataFrame, cluster_map: DataFrame) -> DataFrame:
+    """Per theme and day: member means and whether any member had a bar or a flow row.
+
+    ``bar_rows`` carries per-ticker ``volume_surge``, ``trading_value_surge``
+    and ``daily_return``; ``flow_rows`` carries per-ticker ``net_ratio``.
+    """
     members = cluster_map.select("ticker", F.col("cluster").cast("int").alias("cluster"))
     null = F.lit(None).cast("double")
     prices = bar_rows.join(members, "ticker").select(
@@ -58,7 +62,7 @@ def cluster_daily_means(bar_rows: DataFrame, flow_rows: DataFrame, cluster_map:
         "net_ratio",
         F.lit(False).alias("is_bar"),
     )
-    daily = (
+    return (
         prices.unionByName(flows)
         .groupBy("cluster", "date")
         .agg(
@@ -70,16 +74,39 @@ def cluster_daily_means(bar_rows: DataFrame, flow_rows: DataFrame, cluster_map:
             F.max((~F.col("is_bar")).cast("int")).alias("flow_rows"),
         )
     )
+
+
+def signals_from_day_means(
+    daily: DataFrame,
+    energy_threshold: float = DEFAULTS.energy_threshold,
+    quality_threshold: float = DEFAULTS.quality_threshold,
+) -> DataFrame:
+    """Signals from per-theme day means: themes without bars dropped, ratio 0 without flows, flags added."""
     theme = Window.partitionBy("cluster")
-    return daily.select(
-        "cluster",
+    marked = daily.select(
+        "*",
+        (F.max("bar_rows").over(theme) > 0).alias("theme_has_bars"),
+        (F.max("flow_rows").over(theme) > 0).alias("theme_has_flows"),
+    ).where("theme_has_bars")
+    shaped = marked.select(
         "date",
+        F.col("cluster").cast("int").alias("cluster"),
         "volume_surge",
         "trading_value_surge",
-        "net_ratio",
+        F.when(F.col("theme_has_flows"), F.col("net_ratio")).otherwise(F.lit(0.0)).alias("net_institutional"),
         "cluster_return",
-        (F.max("bar_rows").over(theme) > 0).alias("theme_has_bars"),
-        (F.max("flow_rows").over(theme) > 0).alias("theme_has_flows"),
+    )
+    flagged = add_flags(shaped, energy_threshold, quality_threshold)
+    return flagged.select(
+        "date",
+        "cluster",
+        "volume_surge",
+        "trading_value_surge",
+        "net_institutional",
+        "cluster_return",
+        "energy_signal",
+        "quality_signal",
+        "combined_signal",
     )
 
 
@@ -112,27 +139,8 @@ def cluster_signals_from_measures(
     quality_threshold: float = DEFAULTS.quality_threshold,
 ) -> DataFrame:
     """Signals from per-ticker bar measures and flow ratios (see the module notes)."""
-    daily = cluster_daily_means(bar_rows, flow_rows, cluster_map).where("theme_has_bars")
-    daily = daily.select(
-        "date",
-        "cluster",
-        "volume_surge",
-        "trading_value_surge",
-        F.when(F.col("theme_has_flows"), F.col("net_ratio")).otherwise(F.lit(0.0)).alias("net_institutional"),
-        "cluster_return",
-    )
-    flagged = add_flags(daily, energy_threshold, quality_threshold)
-    return flagged.select(
-        "date",
-        "cluster",
-        "volume_surge",
-        "trading_value_surge",
-        "net_institutional",
-        "cluster_return",
-        "energy_signal",
-        "quality_signal",
-        "combined_signal",
-    )
+    daily = cluster_day_means(bar_rows, flow_rows, cluster_map)
+    return signals_from_day_means(daily, energy_threshold, quality_threshold)
 
 
 def cluster_signals(

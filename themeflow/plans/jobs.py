@@ -283,3 +283,32 @@ def resolve_ticker_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     return reports.ticker_snapshot(vendor.clean_bars(vendor.read_bars(spark, data_dir)), settings.surge_window, settings.min_history)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def streaming_bar_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Stream the landed bars into the clean price table; returns the table after catching up."""
+    from themeflow.streaming import jobs as streams
+
+    out = _store(spark, store, "bar-stream")
+    return streams.streaming_bar_ingest(spark, vendor.table_path(data_dir, "bars"), out).select(*vendor.schemas.BAR_COLUMNS)
+
+
+def streaming_flow_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Stream the landed flows into the per-ticker-day flow table; returns it after catching up."""
+    from themeflow.streaming import jobs as streams
+
+    out = _store(spark, store, "flow-stream")
+    return streams.streaming_flow_ingest(spark, vendor.table_path(data_dir, "flows"), out)
+
+
+def streaming_ticker_measures(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Stream bars and flows into the stored ticker measures; returns them after catching up."""
+    from themeflow.streaming import jobs as streams
+
+    out = _store(spark, store, "measure-stream")
+    return streams.streaming_ticker_measures(
+        spark, vendor.table_path(data_dir, "bars"), vendor.table_path(data_dir, "flows"), out
+    )

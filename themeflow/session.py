@@ -86,15 +86,25 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-def materialize(df, spark: SparkSession | None = None):
+def materialize(df, spark: SparkSession | None = None, observe: dict | None = None):
     """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
 
     Iterative jobs use this to cut lineage between rounds: the reloaded
     table is a plain Parquet relation, so neither the plan nor the lineage
     grows with the number of rounds, and a lost executor only recomputes
-    the current round.
+    the current round. ``observe`` maps names to aggregate expressions that
+    are computed during the write and replaced by their values.
     """
     spark = spark or df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/themeflow-work/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    schema = df.schema
+    if observe:
+        from pyspark.sql import Observation
+
+        obs = Observation()
+        df.observe(obs, *[expr.alias(name) for name, expr in observe.items()]).write.parquet(path)
+        observe.clear()
+        observe.update(obs.get)
+    else:
+        df.write.parquet(path)
+    return spark.read.schema(schema).parquet(path)
