@@ -111,7 +111,7 @@ def _stack(vecs: pd.Series) -> np.ndarray:
     return np.vstack([r if r is not None else np.full(width, np.nan) for r in rows]) if rows else np.zeros((0, width))
 
 
-def _block_pairs(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _block_pairs(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     lo, hi = int(key[0]), int(key[1])
     pdf = pdf.sort_values("ticker", kind="mergesort")
     if lo == hi:
