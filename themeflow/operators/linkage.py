@@ -31,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from themeflow.session import checkpoint_root, materialize
+from themeflow.session import checkpoint_root, materialize, shuffle_partitions
 
 SUM_TYPE = "decimal(38,18)"
 
@@ -148,15 +148,17 @@ def merge_rounds(spark: SparkSession, distances: DataFrame, tickers: DataFrame)
     state = materialize(_initial_state(distances, tickers), observe=kinds)
     rounds: list[DataFrame] = []
     r = 0
-    while kinds["pairs"] > 0:
-        r += 1
-        found = {"merges": F.count("*")}
-        merged = materialize(_round_merges(state), observe=found)
-        if found["merges"] == 0:
-            raise RuntimeError("no mutual nearest neighbours found; distances must be comparable numbers")
-        kinds = _kind_counts()
-        state = materialize(_next_state(state, merged, r), observe=kinds)
-        rounds.append(state.where(F.col("kind") == "merge"))
+    # The pair table only shrinks, so the width fitting the first round fits all of them.
+    with shuffle_partitions(spark, 2 * kinds["pairs"]):
+        while kinds["pairs"] > 0:
+            r += 1
+            found = {"merges": F.count("*")}
+            merged = materialize(_round_merges(state), observe=found)
+            if found["merges"] == 0:
+                raise RuntimeError("no mutual nearest neighbours found; distances must be comparable numbers")
+            kinds = _kind_counts()
+            state = materialize(_next_state(state, merged, r), observe=kinds)
+            rounds.append(state.where(F.col("kind") == "merge"))
     if not rounds:
         return spark.createDataFrame([], f"round int, left_min string, right_min string, height double, size bigint, ekey {KEY_TYPE}")
     out = rounds[0]
@@ -193,19 +195,21 @@ def cut_tree(spark: SparkSession, steps: DataFrame, tickers: DataFrame, k: int)
     if n < k:
         raise ValueError(f"cannot cut {n} tickers into {k} clusters")
     applied = steps.where(F.col("step") <= n - k).select(F.col("right_min").alias("ticker"), F.col("left_min").alias("up"))
-    labels = _checkpoint(
-        tickers.select("ticker").distinct().join(applied, "ticker", "left").select(
-            "ticker", F.coalesce("up", "ticker").alias("root")
+    with shuffle_partitions(spark, n):
+        labels = _checkpoint(
+            tickers.select("ticker").distinct().join(applied, "ticker", "left").select(
+                "ticker", F.coalesce("up", "ticker").alias("root")
+            )
         )
-    )
-    while True:
-        hop = labels.select(F.col("ticker").alias("root"), F.col("root").alias("next"))
-        jumped = labels.join(hop, "root", "left").select("ticker", F.coalesce("next", "root").alias("root"))
-        jumped = _checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed("root", "before"), "ticker").where(F.col("root") != F.col("before"))
-        labels = jumped
-        if changed.isEmpty():
-            return labels
+        while True:
+            hop = labels.select(F.col("ticker").alias("root"), F.col("root").alias("next"))
+            moved = {"moved": F.count_if(F.col("root") != F.col("before"))}
+            jumped = labels.join(hop, "root", "left").select(
+                "ticker", F.coalesce("next", "root").alias("root"), F.col("root").alias("before")
+            )
+            labels = materialize(jumped, observe=moved).drop("before")
+            if moved["moved"] == 0:
+                return labels
 
 
 def number_clusters(labels: DataFrame) -> DataFrame:

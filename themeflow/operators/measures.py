@@ -37,11 +37,12 @@ def flow_ratios(flow_days: DataFrame) -> DataFrame:
     return flow_days.select("ticker", "trade_date", institutional_ratio().alias("net_ratio"))
 
 
-def bar_measures(clean_bars: DataFrame, window: int = DEFAULTS.surge_window) -> DataFrame:
+def bar_measures(clean_bars: DataFrame, window: int = DEFAULTS.surge_window, keep: tuple[str, ...] = ()) -> DataFrame:
     """Traded value, volume and value surges and the daily return of every clean bar.
 
     The return compares the last non-null close up to today with the last
     non-null close before today, so a missing close carries the previous one.
+    Columns named in ``keep`` pass through unchanged.
     """
     w = by_ticker()
     tv = traded_value()
@@ -52,12 +53,21 @@ def bar_measures(clean_bars: DataFrame, window: int = DEFAULTS.surge_window) ->
         surge("volume", w, window).alias("volume_surge"),
         surge(tv, w, window).alias("trading_value_surge"),
         simple_return(carried("close", w), carried_before("close", w)).alias("daily_return"),
+        *keep,
     )
 
 
 def ticker_daily_measures(clean_bars: DataFrame, flow_days: DataFrame, window: int = DEFAULTS.surge_window) -> DataFrame:
-    """One row per clean bar with its measures and that day's institutional ratio."""
-    return bar_measures(clean_bars, window).join(flow_ratios(flow_days), ["ticker", "trade_date"], "left").select(
+    """One row per clean bar with its measures and that day's institutional ratio.
+
+    The ratio is joined before the windows: both sides come out of their
+    cleaning aggregation partitioned by ``(ticker, trade_date)``, so the
+    join needs no shuffle of its own, and a left join keeps exactly the bar
+    rows the windows must see.
+    """
+    bars = clean_bars.select("ticker", "trade_date", "close", "volume")
+    joined = bars.join(flow_ratios(flow_days), ["ticker", "trade_date"], "left")
+    return bar_measures(joined, window, keep=("net_ratio",)).select(
         "ticker",
         "trade_date",
         "trading_value",

@@ -108,3 +108,27 @@ def materialize(df, spark: SparkSession | None = None, observe: dict | None = No
     else:
         df.write.parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+class shuffle_partitions:
+    """Run a block with ``spark.sql.shuffle.partitions`` set for its data size, then restore it.
+
+    Iterative jobs over small tables (a few thousand rows per round) would
+    otherwise pay for the session's default width, tuned for large scans,
+    in every round.
+    """
+
+    def __init__(self, spark: SparkSession, rows: int, rows_per_partition: int = 200_000):
+        self.spark = spark
+        default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.width = max(1, min(default, -(-rows // rows_per_partition)))
+        self.saved = None
+
+    def __enter__(self):
+        self.saved = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.width))
+        return self.width
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.saved)
+        return False
