@@ -312,3 +312,38 @@ def streaming_ticker_measures(spark: SparkSession, data_dir: str, store: str | N
     return streams.streaming_ticker_measures(
         spark, vendor.table_path(data_dir, "bars"), vendor.table_path(data_dir, "flows"), out
     )
+
+
+# ---------------------------------------------------------------- a whole run
+
+
+def rotation_run(
+    spark: SparkSession, data_dir: str, k: int = DEFAULTS.n_clusters, store: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Cluster, build signals, validate, train and score, storing every artefact on the way.
+
+    Writes the cluster map, the signal table, the label distribution, the
+    fold report and the model under ``store``, then returns the themes
+    ranked by surge probability. Later scoring or report jobs can start
+    from the stored artefacts.
+    """
+    out = _store(spark, store, "rotation-run")
+    signals_table = clustered_signals(spark, data_dir, k, out, settings)
+    rows = materialize(features.training_set(signals_table, settings.feature_window, settings.lookahead, settings.label_threshold))
+    model.label_distribution(rows).write.mode("overwrite").parquet(f"{out}/label_distribution")
+    model.cross_validate(rows, settings).write.mode("overwrite").parquet(f"{out}/fold_report")
+    train_and_save(spark, rows, out, settings)
+    return score_from_store(spark, out, settings)
+
+
+def retrain_from_map(spark: SparkSession, data_dir: str, map_path: str, store: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rebuild signals from a saved cluster map, retrain and save the model; returns the label distribution."""
+    out = _store(spark, store, "retrain")
+    cluster_map = files.read_cluster_map(spark, map_path)
+    signals_table = build_cluster_signals(
+        spark, vendor.read_bars(spark, data_dir), vendor.read_flows(spark, data_dir), cluster_map, out, settings
+    )
+    rows = materialize(features.training_set(signals_table, settings.feature_window, settings.lookahead, settings.label_threshold))
+    summary = materialize(model.label_distribution(rows))
+    train_and_save(spark, rows, out, settings)
+    return summary
