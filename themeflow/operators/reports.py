@@ -229,3 +229,39 @@ def run_summary(clean_bars: DataFrame, returns: DataFrame, signals: DataFrame) -
         signals.select(F.min("date")).scalar().alias("first_date"),
         signals.select(F.max("date")).scalar().alias("last_date"),
     )
+
+
+def theme_value_rotation(clean_bars: DataFrame, cluster_map: DataFrame) -> DataFrame:
+    """Where traded value rotates: each theme's weekly share of all themed traded value.
+
+    Per theme and Monday-to-Sunday week (labelled by the Sunday): the summed
+    close x volume of its members, its share of that week's total over all
+    themes, the change of that share from the previous calendar week (a
+    week without member bars has share 0), and the theme's rank by that
+    change within the week (1 = strongest inflow). Sums are exact decimals.
+    """
+    members = cluster_map.select("ticker", F.col("cluster").cast("int").alias("cluster"))
+    value = (F.col("close").cast("decimal(38,0)") * F.col("volume").cast("decimal(38,0)")).cast("decimal(38,0)")
+    daily = clean_bars.join(members, "ticker").select("cluster", week_ending_sunday("trade_date").alias("week_end"), value.alias("value"))
+    weekly = daily.groupBy("cluster", "week_end").agg(F.sum("value").cast("decimal(38,0)").alias("traded_value"))
+    first, last = weekly.select(F.min("week_end")).scalar(), weekly.select(F.max("week_end")).scalar()
+    spine = weekly.select("cluster").distinct().select(
+        "cluster", F.explode(F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))).alias("week_end")
+    )
+    filled = spine.join(weekly, ["cluster", "week_end"], "left").withColumn(
+        "traded_value", F.coalesce(F.col("traded_value"), F.lit(0).cast("decimal(38,0)"))
+    )
+    week = Window.partitionBy("week_end")
+    shared = filled.withColumn(
+        "share", F.try_divide(F.col("traded_value").cast("double"), F.sum("traded_value").over(week).cast("double"))
+    )
+    by_theme = Window.partitionBy("cluster").orderBy("week_end")
+    changed = shared.withColumn("share_change", F.col("share") - F.lag("share").over(by_theme))
+    return changed.select(
+        "cluster",
+        "week_end",
+        "traded_value",
+        "share",
+        "share_change",
+        F.rank().over(Window.partitionBy("week_end").orderBy(F.desc_nulls_last("share_change"), "cluster")).cast("int").alias("inflow_rank"),
+    )

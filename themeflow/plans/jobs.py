@@ -347,3 +347,11 @@ def retrain_from_map(spark: SparkSession, data_dir: str, map_path: str, store: s
     summary = materialize(model.label_distribution(rows))
     train_and_save(spark, rows, out, settings)
     return summary
+
+
+def theme_rotation_flows(
+    spark: SparkSession, data_dir: str, k: int = DEFAULTS.n_clusters, store: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Weekly traded-value shares of the correlation themes and their week-over-week shifts."""
+    cluster_map = build_theme_clusters(spark, data_dir, k, store, settings)
+    return reports.theme_value_rotation(vendor.clean_bars(vendor.read_bars(spark, data_dir)), cluster_map)
