@@ -17,8 +17,11 @@ the tie rule of the sequential algorithm. Each round:
 
 1. every cluster picks its smallest pair (a partial-aggregated group-by);
 2. pairs picked from both ends are merged, the smaller name surviving;
-3. the pair table is relabelled, self-pairs dropped, sums regrouped, and the
-   new state is checkpointed to cut the lineage.
+3. the pair table is relabelled, self-pairs dropped and sums regrouped.
+
+A round is one SQL statement whose result (pairs, clusters and the round's
+merges in one tagged table) is written to the shared checkpoint folder,
+which cuts the lineage; its row counts are observed during that write.
 
 The sequential merge order is recovered without replaying it: a merge's
 effective key is the largest ordering key in its subtree, and sorting by
@@ -79,55 +82,43 @@ def _initial_state(distances: DataFrame, tickers: DataFrame) -> DataFrame:
     return pairs.unionByName(clusters)
 
 
-ROUND_MERGES_SQL = """
+ROUND_SQL = """
 WITH pairs AS (SELECT a, b, dsum, cnt FROM {state} WHERE kind = 'pair'),
 clusters AS (SELECT a AS id, size, ekey FROM {state} WHERE kind = 'cluster'),
 keyed AS (SELECT named_struct('h', CAST(dsum AS DOUBLE) / cnt, 'l', a, 'r', b) AS k FROM pairs),
 ends AS (SELECT k.l AS x, k FROM keyed UNION ALL SELECT k.r AS x, k FROM keyed),
 nearest AS (SELECT x, min(k) AS k FROM ends GROUP BY x),
-mutual AS (SELECT k FROM nearest GROUP BY k HAVING count(*) = 2)
-SELECT m.k.l AS left_min, m.k.r AS right_min, m.k.h AS height,
-       ca.size + cb.size AS size, greatest(m.k, ca.ekey, cb.ekey) AS ekey
-FROM mutual m JOIN clusters ca ON m.k.l = ca.id JOIN clusters cb ON m.k.r = cb.id
-"""
-
-NEXT_STATE_SQL = """
-WITH pairs AS (SELECT a, b, dsum, cnt FROM {state} WHERE kind = 'pair'),
-clusters AS (SELECT a AS id, size, ekey FROM {state} WHERE kind = 'cluster'),
+mutual AS (SELECT k FROM nearest GROUP BY k HAVING count(*) = 2),
+merged AS (
+  SELECT m.k.l AS left_min, m.k.r AS right_min, m.k.h AS height,
+         ca.size + cb.size AS size, greatest(m.k, ca.ekey, cb.ekey) AS ekey
+  FROM mutual m JOIN clusters ca ON m.k.l = ca.id JOIN clusters cb ON m.k.r = cb.id),
 moved AS (
   SELECT coalesce(ra.left_min, p.a) AS x, coalesce(rb.left_min, p.b) AS y, p.dsum, p.cnt
   FROM pairs p
-  LEFT JOIN {merged} ra ON p.a = ra.right_min
-  LEFT JOIN {merged} rb ON p.b = rb.right_min),
+  LEFT JOIN merged ra ON p.a = ra.right_min
+  LEFT JOIN merged rb ON p.b = rb.right_min),
 new_pairs AS (
   SELECT least(x, y) AS a, greatest(x, y) AS b, sum(dsum) AS dsum, sum(cnt) AS cnt
   FROM moved WHERE x <> y GROUP BY least(x, y), greatest(x, y)),
 kept AS (
   SELECT c.id, c.size, c.ekey FROM clusters c
-  LEFT ANTI JOIN {merged} m1 ON c.id = m1.left_min
-  LEFT ANTI JOIN {merged} m2 ON c.id = m2.right_min)
+  LEFT ANTI JOIN merged m1 ON c.id = m1.left_min
+  LEFT ANTI JOIN merged m2 ON c.id = m2.right_min)
 SELECT 'pair' AS kind, a, b, CAST(dsum AS {sum_type}) AS dsum, cnt,
        CAST(NULL AS BIGINT) AS size, CAST(NULL AS {key_type}) AS ekey, CAST(NULL AS INT) AS round,
        CAST(NULL AS DOUBLE) AS height
 FROM new_pairs
 UNION ALL SELECT 'cluster', id, NULL, NULL, NULL, size, ekey, NULL, NULL FROM kept
-UNION ALL SELECT 'cluster', left_min, NULL, NULL, NULL, size, ekey, NULL, NULL FROM {merged}
-UNION ALL SELECT 'merge', left_min, right_min, NULL, NULL, size, ekey, {round}, height FROM {merged}
+UNION ALL SELECT 'cluster', left_min, NULL, NULL, NULL, size, ekey, NULL, NULL FROM merged
+UNION ALL SELECT 'merge', left_min, right_min, NULL, NULL, size, ekey, {round}, height FROM merged
 """
 
 
-def _round_merges(state: DataFrame) -> DataFrame:
-    """The mutual-nearest-neighbour merges of one round."""
-    return state.sparkSession.sql(ROUND_MERGES_SQL, state=state)
-
-
-def _next_state(state: DataFrame, merged: DataFrame, r: int) -> DataFrame:
-    """The state after applying a round's merges: relabelled pairs, clusters and the merges."""
-    return state.sparkSession.sql(
-        NEXT_STATE_SQL.replace("{sum_type}", SUM_TYPE).replace("{key_type}", KEY_TYPE).replace("{round}", str(int(r))),
-        state=state,
-        merged=merged,
-    )
+def _next_state(state: DataFrame, r: int) -> DataFrame:
+    """One round: every cluster's nearest pair, the mutual ones merged, pairs relabelled and regrouped."""
+    sql = ROUND_SQL.replace("{sum_type}", SUM_TYPE).replace("{key_type}", KEY_TYPE).replace("{round}", str(int(r)))
+    return state.sparkSession.sql(sql, state=state)
 
 
 def _kind_counts() -> dict:
@@ -152,12 +143,10 @@ def merge_rounds(spark: SparkSession, distances: DataFrame, tickers: DataFrame)
     with shuffle_partitions(spark, 2 * kinds["pairs"]):
         while kinds["pairs"] > 0:
             r += 1
-            found = {"merges": F.count("*")}
-            merged = materialize(_round_merges(state), observe=found)
-            if found["merges"] == 0:
-                raise RuntimeError("no mutual nearest neighbours found; distances must be comparable numbers")
             kinds = _kind_counts()
-            state = materialize(_next_state(state, merged, r), observe=kinds)
+            state = materialize(_next_state(state, r), observe=kinds)
+            if kinds["merges"] == 0:
+                raise RuntimeError("no mutual nearest neighbours found; distances must be comparable numbers")
             rounds.append(state.where(F.col("kind") == "merge"))
     if not rounds:
         return spark.createDataFrame([], f"round int, left_min string, right_min string, height double, size bigint, ekey {KEY_TYPE}")
