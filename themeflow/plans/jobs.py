@@ -112,14 +112,16 @@ def build_cluster_signals(
     Fails when no theme has price rows.
     """
     out = _store(spark, store, "signals")
-    sig = signals.cluster_signals(
-        vendor.clean_bars(bars),
-        vendor.flow_days(flows),
-        cluster_map,
-        settings.surge_window,
-        settings.energy_threshold,
-        settings.quality_threshold,
+    # The per-theme day means are small (themes x sessions); storing them first lets the
+    # table-wide investor-data check read them instead of recomputing the ticker measures.
+    day_means = materialize(
+        signals.cluster_day_means(
+            measures.bar_measures(vendor.clean_bars(bars), settings.surge_window),
+            measures.flow_ratios(vendor.flow_days(flows)),
+            cluster_map,
+        )
     )
+    sig = signals.signals_from_day_means(day_means, settings.energy_threshold, settings.quality_threshold)
     files.write_signals(sig, f"{out}/cluster_signals")
     stored = files.read_signals(spark, f"{out}/cluster_signals")
     if stored.isEmpty():
