@@ -129,3 +129,31 @@ def test_model_learns_a_planted_rule_and_survives_reload(spark, scratch):
     assert [r["surge_prob"] for r in again] == [r["surge_prob"] for r in scored]
     with pytest.raises(ValueError):
         model.train_classifier(df.withColumn("label", F.lit(0)))
+
+
+def test_alert_stream_restart_matches_the_batch_timeline(spark, sf0001, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    bars, flows = vendor.read_bars(spark, sf0001), vendor.read_flows(spark, sf0001)
+    cut = dt.datetime(2024, 12, 16, tzinfo=dt.timezone.utc)
+    for i, part in enumerate((F.col("ingested_at") < cut, F.col("ingested_at") >= cut)):
+        bars.where(part).coalesce(1).write.parquet(f"{scratch}/bars{i}")
+        flows.where(part).coalesce(1).write.parquet(f"{scratch}/flows{i}")
+    os.makedirs(f"{landing}/bars")
+    os.makedirs(f"{landing}/flows")
+
+    def deliver(i):
+        for kind in ("bars", "flows"):
+            for name in os.listdir(f"{scratch}/{kind}{i}"):
+                if name.endswith(".parquet"):
+                    os.link(f"{scratch}/{kind}{i}/{name}", f"{landing}/{kind}/d{i}-{name}")
+
+    cmap = spark.createDataFrame([(r[0], i % 3) for i, r in enumerate(bars.select("ticker").distinct().collect())], schemas.CLUSTER_MAP)
+    deliver(0)
+    streams.streaming_signal_alerts(spark, f"{landing}/bars", f"{landing}/flows", cmap, f"{scratch}/store")
+    deliver(1)
+    got = streams.streaming_signal_alerts(spark, f"{landing}/bars", f"{landing}/flows", cmap, f"{scratch}/store")
+    want = jobs.build_cluster_signals(spark, bars, flows, cmap, f"{scratch}/batch").where("combined_signal").select(
+        "date", "cluster", "trading_value_surge", "net_institutional"
+    )
+    assert rows_of(got) == rows_of(want)
