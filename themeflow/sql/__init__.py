@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the batch jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the batch jobs return.
 
 Each file is one self-contained statement over the landed tables, registered
 as views named ``bars``, ``flows``, ``listings``, ``watchlist`` and
