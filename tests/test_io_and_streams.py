@@ -157,3 +157,27 @@ def test_alert_stream_restart_matches_the_batch_timeline(spark, sf0001, scratch)
         "date", "cluster", "trading_value_surge", "net_institutional"
     )
     assert rows_of(got) == rows_of(want)
+
+
+def test_refresh_seeds_windows_of_a_long_suspended_ticker(spark, scratch):
+    from themeflow.operators import measures as measure_ops
+    from themeflow.streaming import tables
+
+    early = sessions(30, dt.date(2024, 1, 1))
+    late = sessions(10, dt.date(2024, 9, 2))
+    steady = sessions(180, dt.date(2024, 1, 1))
+    first = [bar("A", d, close=100 + i, volume=100 + 7 * i) for i, d in enumerate(early)]
+    first += [bar("B", d, close=50 + i % 5, volume=200 + i) for i, d in enumerate(steady) if d < dt.date(2024, 9, 1)]
+    second = [bar("A", d, close=140 + i, volume=900 + i) for i, d in enumerate(late)]
+    second += [bar("B", d, close=60, volume=300) for d in steady if d >= dt.date(2024, 9, 1)]
+    store = tables.Store(scratch)
+    for batch in (first, second):
+        months = tables.apply_bars(spark, store, bars_df(spark, batch))
+        tables.refresh_measures(spark, store, months)
+    got = tables.measures(spark, store).select("ticker", "trade_date", "volume_surge", "trading_value_surge", "daily_return")
+    want = measure_ops.bar_measures(vendor.clean_bars(bars_df(spark, first + second))).select(
+        "ticker", "trade_date", "volume_surge", "trading_value_surge", "daily_return"
+    )
+    assert rows_of(got) == rows_of(want)
+    resumed = [r for r in rows_of(got) if r[0] == "A" and r[1] == late[0]][0]
+    assert resumed[2] is not None and resumed[4] is not None
