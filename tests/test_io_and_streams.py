@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.frames import T0, bar, bars_df, day_flows, flows_df, sessions
+from tests.frames import bar, bars_df, day_flows, flows_df, sessions
 from tests.helpers import rows_of
 from themeflow.operators import features, model
 from themeflow.plans import jobs
