@@ -49,3 +49,20 @@ def test_rotation_shares_changes_and_ranks(spark):
     week2 = got[got["week_end"] == dt.date(2024, 1, 14)].sort_values("inflow_rank")
     assert list(week2["inflow_rank"]) == [1, 2, 3]
     assert week2.iloc[-1]["cluster"] == 1 and week2.iloc[-1]["traded_value"] == 0
+
+
+def test_theme_breadth_counts_surging_members(spark):
+    from themeflow.operators import measures
+
+    days = sessions(21)
+    rows = []
+    for t, last in (("A", 900), ("B", 100), ("C", 500)):
+        rows += [bar(t, d, close=10, volume=100 if i < 20 else last) for i, d in enumerate(days)]
+    rows.append(bar("D", days[-1], close=10, volume=100))
+    cmap = spark.createDataFrame([("A", 0), ("B", 0), ("C", 0), ("D", 0)], schemas.CLUSTER_MAP)
+    got = reports.theme_breadth(measures.bar_measures(bars_df(spark, rows)), cmap).orderBy("date").collect()
+    last = got[-1]
+    # Surges on the last day: A 900/140 >= 2, B 1.0, C 500/120 >= 2; D has no full window.
+    assert (last["members"], last["measured"], last["surging"]) == (4, 3, 2)
+    assert last["breadth"] == pytest.approx(2 / 3)
+    assert got[0]["measured"] == 0 and got[0]["breadth"] is None

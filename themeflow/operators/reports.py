@@ -265,3 +265,29 @@ def theme_value_rotation(clean_bars: DataFrame, cluster_map: DataFrame) -> DataF
         "share_change",
         F.rank().over(Window.partitionBy("week_end").orderBy(F.desc_nulls_last("share_change"), "cluster")).cast("int").alias("inflow_rank"),
     )
+
+
+def theme_breadth(bar_rows: DataFrame, cluster_map: DataFrame, threshold: float = DEFAULTS.energy_threshold) -> DataFrame:
+    """How broad a theme's volume surge is: the share of its members surging each day.
+
+    Per theme and day with member bars: ``members`` = members with a bar,
+    ``measured`` = those with a volume surge (a full 20-row window),
+    ``surging`` = those whose surge reaches ``threshold``, and ``breadth`` =
+    surging / measured (null when none is measured). A high theme-mean surge
+    with low breadth means one or two stocks carry the theme.
+    """
+    members = cluster_map.select("ticker", F.col("cluster").cast("int").alias("cluster"))
+    rows = bar_rows.join(members, "ticker")
+    daily = rows.groupBy("cluster", F.col("trade_date").alias("date")).agg(
+        F.count("*").alias("members"),
+        F.count("volume_surge").alias("measured"),
+        F.count_if(F.col("volume_surge") >= F.lit(threshold)).alias("surging"),
+    )
+    return daily.select(
+        "cluster",
+        "date",
+        "members",
+        "measured",
+        "surging",
+        F.try_divide(F.col("surging").cast("double"), F.col("measured").cast("double")).alias("breadth"),
+    )

@@ -357,3 +357,12 @@ def theme_rotation_flows(
     """Weekly traded-value shares of the correlation themes and their week-over-week shifts."""
     cluster_map = build_theme_clusters(spark, data_dir, k, store, settings)
     return reports.theme_value_rotation(vendor.clean_bars(vendor.read_bars(spark, data_dir)), cluster_map)
+
+
+def theme_breadth(
+    spark: SparkSession, data_dir: str, k: int = DEFAULTS.n_clusters, store: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Daily share of each correlation theme's members whose volume surge passes the energy threshold."""
+    cluster_map = build_theme_clusters(spark, data_dir, k, store, settings)
+    bars = vendor.clean_bars(vendor.read_bars(spark, data_dir))
+    return reports.theme_breadth(measures.bar_measures(bars, settings.surge_window), cluster_map, settings.energy_threshold)
