@@ -66,3 +66,52 @@ def test_theme_breadth_counts_surging_members(spark):
     assert (last["members"], last["measured"], last["surging"]) == (4, 3, 2)
     assert last["breadth"] == pytest.approx(2 / 3)
     assert got[0]["measured"] == 0 and got[0]["breadth"] is None
+
+
+def test_signal_backtest_matches_direct_computation(spark):
+    rnd = random.Random(11)
+    days = sessions(30)
+    rows = []
+    for cluster, n in ((0, 30), (1, 30), (2, 4)):
+        for i, d in enumerate(days[:n]):
+            ret = None if (cluster == 0 and i == 12) else rnd.uniform(-0.03, 0.04)
+            fire = cluster == 0 and i % 3 == 0  # theme 1 never fires; theme 2 is too short for a forward window
+            rows.append((d, cluster, 1.0, 1.0, 0.0, ret, fire, fire, fire))
+    signals = spark.createDataFrame(rows, schemas.SIGNALS)
+    got = {r["cluster"]: r for r in reports.signal_backtest(signals).collect()}
+
+    pdf = pd.DataFrame(rows, columns=schemas.SIGNAL_COLUMNS).sort_values(["cluster", "date"])
+    fwd = []
+    for _, g in pdf.groupby("cluster"):
+        r = list(g["cluster_return"])
+        for i in range(len(r)):
+            nxt = r[i + 1 : i + 6]
+            fwd.append(sum(nxt) if len(nxt) == 5 and all(x is not None and not pd.isna(x) for x in nxt) else None)
+    pdf["fwd"] = fwd
+    known = pdf[pdf["fwd"].notna()].copy()
+    known["fwd"] = known["fwd"].astype(float)
+
+    def expect(part):
+        sig = part[part["combined_signal"]]
+        return (
+            len(part),
+            len(sig),
+            part["fwd"].mean(),
+            sig["fwd"].mean() if len(sig) else None,
+            (part["fwd"] >= 0.03).mean(),
+            (sig["fwd"] >= 0.03).mean() if len(sig) else None,
+        )
+
+    assert set(got) == {0, 1, None}  # theme 2 has no known forward return
+    for key, part in ((0, known[known["cluster"] == 0]), (1, known[known["cluster"] == 1]), (None, known)):
+        row = got[key]
+        days_, sig_days, mean_all, mean_sig, hit_all, hit_sig = expect(part)
+        assert (row["days"], row["signal_days"]) == (days_, sig_days)
+        assert row["forward_return"] == pytest.approx(mean_all)
+        assert row["hit_rate"] == pytest.approx(hit_all)
+        if mean_sig is None:
+            assert row["signal_forward_return"] is None and row["edge"] is None and row["signal_hit_rate"] is None
+        else:
+            assert row["signal_forward_return"] == pytest.approx(mean_sig)
+            assert row["edge"] == pytest.approx(mean_sig - mean_all)
+            assert row["signal_hit_rate"] == pytest.approx(hit_sig)

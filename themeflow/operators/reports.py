@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from themeflow.config import DEFAULTS
 from themeflow.functions.columns import (
+    by_cluster,
     by_ticker,
     carried,
+    full_forward_sum,
     percent_text,
     round_half_even,
     simple_return,
@@ -291,3 +293,44 @@ def theme_breadth(bar_rows: DataFrame, cluster_map: DataFrame, threshold: float
         "surging",
         F.try_divide(F.col("surging").cast("double"), F.col("measured").cast("double")).alias("breadth"),
     )
+
+
+def signal_backtest(
+    signals: DataFrame, lookahead: int = DEFAULTS.lookahead, threshold: float = DEFAULTS.label_threshold
+) -> DataFrame:
+    """Forward theme returns after combined-signal days against all days.
+
+    For every theme-day whose next ``lookahead`` theme returns are all known,
+    the forward return is their plain sum (the label's return). Per theme,
+    and pooled over all themes in a row with a null ``cluster``: ``days``
+    with a known forward return, ``signal_days`` among them, the mean
+    forward return of all days and of signal days, ``edge`` = their
+    difference, and the share of days (all, signal) whose forward return
+    reaches ``threshold``. Signal means are null for a theme with no signal
+    day. One rollup aggregation yields both the theme rows and the pooled row.
+    """
+    fwd = full_forward_sum("cluster_return", by_cluster(), lookahead)
+    rows = signals.select("cluster", "combined_signal", fwd.alias("forward_return")).where(
+        F.col("forward_return").isNotNull()
+    )
+    sig = F.col("combined_signal")
+    hit = (F.col("forward_return") >= F.lit(threshold)).cast("double")
+    totals = rows.rollup("cluster").agg(
+        F.count("*").alias("days"),
+        F.count_if(sig).alias("signal_days"),
+        F.avg("forward_return").alias("forward_return"),
+        F.avg(F.when(sig, F.col("forward_return"))).alias("signal_forward_return"),
+        F.avg(hit).alias("hit_rate"),
+        F.avg(F.when(sig, hit)).alias("signal_hit_rate"),
+        F.grouping("cluster").alias("pooled"),
+    )
+    return totals.select(
+        F.when(F.col("pooled") == 0, F.col("cluster")).alias("cluster"),
+        "days",
+        "signal_days",
+        "forward_return",
+        "signal_forward_return",
+        (F.col("signal_forward_return") - F.col("forward_return")).alias("edge"),
+        "hit_rate",
+        "signal_hit_rate",
+    )

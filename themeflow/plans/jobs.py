@@ -366,3 +366,11 @@ def theme_breadth(
     cluster_map = build_theme_clusters(spark, data_dir, k, store, settings)
     bars = vendor.clean_bars(vendor.read_bars(spark, data_dir))
     return reports.theme_breadth(measures.bar_measures(bars, settings.surge_window), cluster_map, settings.energy_threshold)
+
+
+def signal_backtest(
+    spark: SparkSession, data_dir: str, k: int = DEFAULTS.n_clusters, store: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A full run's signals checked against what followed: forward theme returns after signal days versus all days."""
+    signals_table = clustered_signals(spark, data_dir, k, store, settings)
+    return reports.signal_backtest(signals_table, settings.lookahead, settings.label_threshold)
