@@ -32,6 +32,7 @@ def signal_plan(spark, data_dir):
         lambda spark, d: signal_plan(spark, d),
         lambda spark, d: features.training_set(signal_plan(spark, d)),
         lambda spark, d: features.scoring_features(signal_plan(spark, d)),
+        lambda spark, d: reports.signal_backtest(signal_plan(spark, d)),
         lambda spark, d: jobs.ticker_daily_measures(spark, d),
         lambda spark, d: reports.ticker_snapshot(vendor.clean_bars(vendor.read_bars(spark, d))),
     ],
@@ -52,3 +53,8 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_cleaning_is_partially_aggregated_before_the_shuffle(spark, sf001):
     text = plan_text(vendor.clean_bars(vendor.read_bars(spark, sf001)))
     assert "partial_max_by" in text
+
+
+def test_backtest_aggregates_partially_after_the_theme_window(spark, sf001):
+    text = plan_text(reports.signal_backtest(signal_plan(spark, sf001)))
+    assert "Expand" in text and "partial_avg" in text
