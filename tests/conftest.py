@@ -20,8 +20,6 @@ TABLES = ["bars", "flows", "listings", "watchlist", "investor_types"]
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app="themeflow-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="themeflow-test-"))
     yield session
     session.stop()
 

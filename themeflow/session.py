@@ -30,20 +30,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to shared storage. Only a local session
-    without the setting gets a fresh private temporary folder.
+    without the setting gets a fresh private temporary folder, which Spark
+    itself then remembers as its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    if root:
+        return root
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running themeflow jobs")
-        root = tempfile.mkdtemp(prefix="themeflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="themeflow-"))
+    return context.getCheckpointDir()
 
 
 def new_store(spark: SparkSession, name: str) -> str:
@@ -93,7 +91,8 @@ def materialize(df, spark: SparkSession | None = None, observe: dict | None = No
     table is a plain Parquet relation, so neither the plan nor the lineage
     grows with the number of rounds, and a lost executor only recomputes
     the current round. ``observe`` maps names to aggregate expressions that
-    are computed during the write and replaced by their values.
+    are computed during the write and replaced by their values. Give the
+    result to ``release`` once nothing reads it any more.
     """
     spark = spark or df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/themeflow-work/{uuid.uuid4().hex}"
@@ -107,7 +106,17 @@ def materialize(df, spark: SparkSession | None = None, observe: dict | None = No
         observe.update(obs.get)
     else:
         df.write.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    stored = spark.read.schema(schema).parquet(path)
+    stored.stored_at = path
+    return stored
+
+
+def release(*stored) -> None:
+    """Delete the files behind tables that ``materialize`` returned."""
+    for df in stored:
+        context = df.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(df.stored_at)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 class shuffle_partitions:
