@@ -28,6 +28,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def broadcast_if_small(df: DataFrame, rows: int, most: int = 500_000) -> DataFrame:
+    """``df``, marked for broadcast if its known number of (narrow) rows allows it; else Spark joins by shuffle."""
+    return F.broadcast(df) if rows <= most else df
+
+
 def number_rows(df: DataFrame, order: list[str], name: str = "row") -> DataFrame:
     """Add each row's place from 0 in the order of the given columns, without one global sort task.
 
