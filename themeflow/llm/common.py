@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from themeflow.session import materialize
+from themeflow.session import materialize, release
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -41,9 +41,11 @@ def number_rows(df: DataFrame, order: list[str], name: str = "row") -> DataFrame
     in all ``order`` columns can swap numbers between runs. The result is a
     stored table.
     """
+    stored = materialize(df)  # dealing by range reads its input twice
     placed = materialize(
-        df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+        stored.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
     )
+    release(stored)
     part, place = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition of the table.

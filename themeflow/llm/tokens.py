@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids an encoder keeps.
-MOST_WORDS = 300_000
+MOST_WORDS = 600_000
 #: Closes each word when several are encoded at once. It is a token of its own in any text.
 MARK = "\0"
+#: A letter and the full stop or comma that ends its word.
+CLOSED_WORD = re.compile(rb"([a-z])([.,])(?=[ \n]|$)")
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -24,12 +27,13 @@ def encoder(definition: str) -> Callable[[list[str | None]], list[bytes]]:
     """A function that gives the ids of texts as little-endian unsigned 32-bit numbers; null counts as empty.
 
     Such a tokenizer encodes a text as its words one after the other, so each
-    distinct word is encoded once.
+    distinct word is encoded once. It must ignore case, and part a letter from
+    a closing full stop or comma, which makes fewer words distinct.
     """
     tokenizer = Tokenizer.from_str(definition)
-    ids = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-    if list(ids("a \n\t b")) != [*ids("a"), *ids("b")] or len(ids(MARK)) != 1:
-        raise ValueError("this encoder needs a tokenizer that drops white space")
+    ids = lambda text: np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    if list(ids("The \n\t end.")) != [*ids("the"), *ids("end"), *ids(".")] or len(ids(MARK)) != 1:
+        raise ValueError("this encoder needs a tokenizer that drops white space and case")
     mark = ids(MARK)[0]
     known: dict[bytes, bytes] = {}
 
@@ -45,15 +49,15 @@ def encoder(definition: str) -> Callable[[list[str | None]], list[bytes]]:
     def encode(texts: list[str | None]) -> list[bytes]:
         out = []
         for text in texts:
-            words = (text or "").encode().split()
-            new = {w for w in words if w not in known}
+            words = CLOSED_WORD.sub(rb"\1 \2 ", (text or "").encode().lower()).split()
+            new = set(words).difference(known)
             if len(known) + len(new) > MOST_WORDS:
                 known.clear()
                 new = set(words)
-            plain = [w for w in new if MARK.encode() not in w]
+            plain = [w for w in new if b"\0" not in w]
             learn(plain)
             if len(plain) < len(new):
-                known.update((w, ids(w.decode()).tobytes()) for w in new if MARK.encode() in w)
+                known.update((w, ids(w.decode()).tobytes()) for w in new if b"\0" in w)
             out.append(b"".join(map(known.__getitem__, words)))
         return out
 
