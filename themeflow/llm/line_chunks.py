@@ -1,8 +1,9 @@
 """Remove passages of several lines that the corpus has seen before.
 
-A text's lines are hashed, and a rolling hash over neighbouring line hashes
-decides where chunks end. Boundaries thus depend on nearby lines only, so a
-passage is cut alike wherever it stands. Chunks that occur more than once in
+A text's lines are hashed, and a chunk ends where a rolling hash over
+neighbouring line hashes is lower than just before and after. Boundaries thus
+depend on nearby lines only, so a passage is cut alike wherever it stands, and
+lie two or more lines apart. Chunks that occur more than once in
 the corpus are compared byte by byte, and all but the first are removed.
 """
 
@@ -16,8 +17,6 @@ from themeflow.session import materialize
 
 #: A line ends after a newline or a sentence, and keeps its end.
 LINE_END = r"(?s)(?<=\n|[.!?] )(?=.)"
-#: One in so many lines ends a chunk.
-LINES_PER_CHUNK = 3
 #: Shorter chunks than this, in characters, are no passages.
 LEAST_CHARS = 80
 
@@ -33,12 +32,16 @@ def chunks(text: Column) -> Column:
 
         return F.transform(ends, chunk)
 
-    def ends(lines: Column, hashes: Column) -> Column:
-        rolled = lambda i: F.shiftleft(F.coalesce(F.get(hashes, i - 1), F.lit(0)), 1).bitwiseXOR(F.get(hashes, i))
-        is_end = lambda i: (i == F.size(lines) - 1) | (F.pmod(rolled(i), F.lit(LINES_PER_CHUNK)) == 0)
-        return F.filter(F.sequence(F.lit(0), F.size(lines) - 1), is_end)
+    def ends(rolled: Column) -> Column:
+        lowest = lambda i: (F.get(rolled, i) < F.get(rolled, i - 1)) & (F.get(rolled, i) < F.get(rolled, i + 1))
+        return F.filter(F.sequence(F.lit(0), F.size(rolled) - 1), lambda i: (i == F.size(rolled) - 1) | lowest(i))
 
-    by_hashes = lambda lines: let(F.transform(lines, lambda line: F.xxhash64(line)), lambda h: let(ends(lines, h), lambda e: cut(lines, e)))
+    def roll(hashes: Column) -> Column:
+        before = lambda i: F.coalesce(F.get(hashes, i - 1), F.lit(0))
+        return F.transform(hashes, lambda line, i: F.shiftleft(before(i), 1).bitwiseXOR(line))
+
+    hashed = lambda lines: F.transform(lines, lambda line: F.xxhash64(line))
+    by_hashes = lambda lines: let(hashed(lines), lambda h: let(roll(h), lambda r: let(ends(r), lambda e: cut(lines, e))))
     return let(F.split(text, LINE_END), by_hashes)
 
 
