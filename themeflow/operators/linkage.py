@@ -20,8 +20,9 @@ the tie rule of the sequential algorithm. Each round:
 3. the pair table is relabelled, self-pairs dropped and sums regrouped.
 
 A round is one SQL statement whose result (pairs, clusters and the round's
-merges in one tagged table) is written to the shared checkpoint folder,
-which cuts the lineage; its row counts are observed during that write.
+merges so far in one tagged table) is written to the shared checkpoint
+folder, which cuts the lineage; its row counts are observed during that
+write, and the round before is deleted.
 
 The sequential merge order is recovered without replaying it: a merge's
 effective key is the largest ordering key in its subtree, and sorting by
@@ -34,7 +35,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from themeflow.session import checkpoint_root, materialize, shuffle_partitions
+from themeflow.session import checkpoint_root, materialize, release, shuffle_partitions
 
 SUM_TYPE = "decimal(38,18)"
 
@@ -85,7 +86,7 @@ def _initial_state(distances: DataFrame, tickers: DataFrame) -> DataFrame:
 ROUND_SQL = """
 WITH pairs AS (SELECT a, b, dsum, cnt FROM {state} WHERE kind = 'pair'),
 clusters AS (SELECT a AS id, size, ekey FROM {state} WHERE kind = 'cluster'),
-keyed AS (SELECT named_struct('h', CAST(dsum AS DOUBLE) / cnt, 'l', a, 'r', b) AS k FROM pairs),
+keyed AS (SELECT named_struct('h', CAST(dsum / cnt AS DOUBLE), 'l', a, 'r', b) AS k FROM pairs),
 ends AS (SELECT k.l AS x, k FROM keyed UNION ALL SELECT k.r AS x, k FROM keyed),
 nearest AS (SELECT x, min(k) AS k FROM ends GROUP BY x),
 mutual AS (SELECT k FROM nearest GROUP BY k HAVING count(*) = 2),
@@ -112,6 +113,7 @@ FROM new_pairs
 UNION ALL SELECT 'cluster', id, NULL, NULL, NULL, size, ekey, NULL, NULL FROM kept
 UNION ALL SELECT 'cluster', left_min, NULL, NULL, NULL, size, ekey, NULL, NULL FROM merged
 UNION ALL SELECT 'merge', left_min, right_min, NULL, NULL, size, ekey, {round}, height FROM merged
+UNION ALL SELECT kind, a, b, dsum, cnt, size, ekey, round, height FROM {state} WHERE kind = 'merge'
 """
 
 
@@ -121,10 +123,10 @@ def _next_state(state: DataFrame, r: int) -> DataFrame:
     return state.sparkSession.sql(sql, state=state)
 
 
-def _kind_counts() -> dict:
+def _kind_counts(r: int = 0) -> dict:
     return {
         "pairs": F.count_if(F.col("kind") == "pair"),
-        "merges": F.count_if(F.col("kind") == "merge"),
+        "merges": F.count_if((F.col("kind") == "merge") & (F.col("round") == r)),
     }
 
 
@@ -137,23 +139,17 @@ def merge_rounds(spark: SparkSession, distances: DataFrame, tickers: DataFrame)
     checkpoint_root(spark)
     kinds = _kind_counts()
     state = materialize(_initial_state(distances, tickers), observe=kinds)
-    rounds: list[DataFrame] = []
     r = 0
     # The pair table only shrinks, so the width fitting the first round fits all of them.
     with shuffle_partitions(spark, 2 * kinds["pairs"]):
         while kinds["pairs"] > 0:
             r += 1
-            kinds = _kind_counts()
-            state = materialize(_next_state(state, r), observe=kinds)
+            kinds = _kind_counts(r)
+            before, state = state, materialize(_next_state(state, r), observe=kinds)
+            release(before)
             if kinds["merges"] == 0:
                 raise RuntimeError("no mutual nearest neighbours found; distances must be comparable numbers")
-            rounds.append(state.where(F.col("kind") == "merge"))
-    if not rounds:
-        return spark.createDataFrame([], f"round int, left_min string, right_min string, height double, size bigint, ekey {KEY_TYPE}")
-    out = rounds[0]
-    for df in rounds[1:]:
-        out = out.unionByName(df)
-    return out.select("round", F.col("a").alias("left_min"), F.col("b").alias("right_min"), "height", "size", "ekey")
+    return state.where(F.col("kind") == "merge").select("round", F.col("a").alias("left_min"), F.col("b").alias("right_min"), "height", "size", "ekey")
 
 
 def order_merges(merges: DataFrame) -> DataFrame:

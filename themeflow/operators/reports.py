@@ -265,7 +265,10 @@ def theme_value_rotation(clean_bars: DataFrame, cluster_map: DataFrame) -> DataF
         "traded_value",
         "share",
         "share_change",
-        F.rank().over(Window.partitionBy("week_end").orderBy(F.desc_nulls_last("share_change"), "cluster")).cast("int").alias("inflow_rank"),
+        F.when(
+            F.col("share_change").isNotNull(),
+            F.rank().over(Window.partitionBy("week_end").orderBy(F.desc_nulls_last("share_change"), "cluster")).cast("int"),
+        ).alias("inflow_rank"),
     )
 
 

@@ -64,10 +64,7 @@ def market_residuals(returns: DataFrame, sessions: DataFrame) -> DataFrame:
     Only ticker-dates with a return appear; no weights or betas.
     """
     inside = returns.join(F.broadcast(sessions.select("date")), "date").where(F.col("ret").isNotNull())
-    by_date = Window.partitionBy("date")
-    return inside.select(
-        "ticker",
-        "date",
-        "ret",
-        F.avg("ret").over(by_date).alias("market_return"),
-    ).withColumn("residual", F.col("ret") - F.col("market_return"))
+    market = inside.groupBy("date").agg(F.avg("ret").alias("market_return"))
+    return inside.join(F.broadcast(market), "date").select(
+        "ticker", "date", "ret", "market_return", (F.col("ret") - F.col("market_return")).alias("residual")
+    )

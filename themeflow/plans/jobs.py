@@ -109,7 +109,7 @@ def build_cluster_signals(
 ) -> DataFrame:
     """Compute theme signals from landed bars and flows, overwrite the stored table, return it.
 
-    Fails when no theme has price rows.
+    Fails when no theme has price rows, and then leaves the stored table as it was.
     """
     out = _store(spark, store, "signals")
     # The per-theme day means are small (themes x sessions); storing them first lets the
@@ -121,12 +121,11 @@ def build_cluster_signals(
             cluster_map,
         )
     )
+    if day_means.where("bar_rows > 0").isEmpty():
+        raise ValueError("no signal data built: no theme has price rows")
     sig = signals.signals_from_day_means(day_means, settings.energy_threshold, settings.quality_threshold)
     files.write_signals(sig, f"{out}/cluster_signals")
-    stored = files.read_signals(spark, f"{out}/cluster_signals")
-    if stored.isEmpty():
-        raise ValueError("no signal data built: no theme has price rows")
-    return stored
+    return files.read_signals(spark, f"{out}/cluster_signals")
 
 
 # ---------------------------------------------------------------- clustering

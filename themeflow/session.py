@@ -129,8 +129,7 @@ class shuffle_partitions:
 
     def __init__(self, spark: SparkSession, rows: int, rows_per_partition: int = 200_000):
         self.spark = spark
-        default = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.width = max(1, min(default, -(-rows // rows_per_partition)))
+        self.width = max(1, -(-rows // rows_per_partition))
         self.saved = None
 
     def __enter__(self):

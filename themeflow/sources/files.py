@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeflow.sources import schemas
+from themeflow.sources.versions import publish, read_published
 
 # UTF-8 byte-order mark, written in front of the names file's first header cell.
 BOM = "\ufeff"
@@ -73,12 +74,13 @@ def names_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_signals(signals: DataFrame, path: str) -> None:
-    signals.write.mode("overwrite").parquet(path)
+    """Replace the stored signal table; a stopped write leaves the old one."""
+    publish(signals, path)
 
 
 def read_signals(spark: SparkSession, path: str) -> DataFrame:
     """Reload the signal table; the flags are non-null by construction."""
-    df = spark.read.schema(schemas.SIGNALS).parquet(path)
+    df = read_published(spark, path, schemas.SIGNALS)
     return df.select(
         *[F.col(c) for c in schemas.SIGNAL_COLUMNS[:6]],
         *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("energy_signal", "quality_signal", "combined_signal")],

@@ -5,23 +5,23 @@ not yet in the store. Tickers whose fetch returns nothing stay pending and
 are tried again next run. Whether a ticker is stored is decided by its
 presence, never by date coverage.
 
-Each run first writes its status report, then appends each dataset in a
-single write job. A write job commits atomically, so a run stopped midway
-leaves every dataset either fully appended or untouched, and a rerun never
-stores a ticker twice.
+Each run first writes its status report, then publishes each dataset with
+the new tickers in one final step, so a run stopped midway leaves every
+dataset either fully appended or untouched, and a rerun never stores a ticker
+twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from themeflow.config import DEFAULTS
 from themeflow.operators.reports import dedupe_watchlist
 from themeflow.sources import schemas
+from themeflow.sources.versions import publish, read_published
 
 DATASETS = {"prices": schemas.BARS, "investor": schemas.FLOWS}
 
@@ -72,20 +72,9 @@ def pending_tickers(universe: DataFrame, stored: dict[str, DataFrame]) -> DataFr
     return out
 
 
-def _stored(spark: SparkSession, store: str, name: str) -> DataFrame:
-    try:
-        df = spark.read.schema(DATASETS[name]).parquet(f"{store}/{name}")
-        df.schema
-        return df
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], DATASETS[name])
-        raise
-
-
 def read_store(spark: SparkSession, store: str) -> dict[str, DataFrame]:
     """The stored datasets; a dataset never written reads as an empty table."""
-    return {name: _stored(spark, store, name) for name in DATASETS}
+    return {name: read_published(spark, f"{store}/{name}", DATASETS[name]) for name in DATASETS}
 
 
 def collect(
@@ -131,5 +120,5 @@ def collect(
     for name in DATASETS:
         chosen = report.where((F.col("dataset") == name) & (F.col("status") == "stored")).select("ticker")
         rows = landed[name].where(F.col("trade_date").between(F.lit(start), F.lit(end))).join(chosen, "ticker", "left_semi")
-        rows.select(*DATASETS[name].fieldNames()).write.mode("append").parquet(f"{store}/{name}")
+        publish(rows.select(*DATASETS[name].fieldNames()), f"{store}/{name}", append=True)
     return report

@@ -100,8 +100,8 @@ def read_price_files(spark: SparkSession, folder: str, date_col: str | None = No
 def read_investor_files(spark: SparkSession, folder: str, date_col: str | None = None, suffix: str = "_investor") -> DataFrame:
     """Investor files as per-ticker-day top-level nets.
 
-    Rows lacking both the institution and the foreign label carry no usable
-    flow and are left out, so a ticker whose file lacks them has no flows.
+    A ticker has flows only if its file holds both institution and foreign
+    values; the others are left out.
     No investor file at all gives a typed empty table.
     """
     try:
@@ -116,4 +116,5 @@ def read_investor_files(spark: SparkSession, folder: str, date_col: str | None =
         _date(df, date_col).alias("trade_date"),
         *[_labelled(df, label, "bigint").alias(name) for label, name in INVESTOR_LABELS.items()],
     )
-    return out.where(F.col("institution").isNotNull() | F.col("foreign").isNotNull())
+    both = out.groupBy("ticker").agg(F.count("institution").alias("i"), F.count("foreign").alias("f")).where("i > 0 AND f > 0")
+    return out.join(both, "ticker", "left_semi").where(F.col("institution").isNotNull() | F.col("foreign").isNotNull())
