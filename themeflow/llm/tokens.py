@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -23,12 +24,14 @@ def tokenizer_definition(path: str | None = None) -> str:
         return file.read()
 
 
+@cache
 def encoder(definition: str) -> Callable[[list[str | None]], list[bytes]]:
     """A function that gives the ids of texts as little-endian unsigned 32-bit numbers; null counts as empty.
 
     Such a tokenizer encodes a text as its words one after the other, so each
     distinct word is encoded once. It must ignore case, and part a letter from
-    a closing full stop or comma, which makes fewer words distinct.
+    a closing full stop or comma, which makes fewer words distinct. A Python
+    worker keeps its encoder, and the words it knows, from task to task.
     """
     tokenizer = Tokenizer.from_str(definition)
     ids = lambda text: np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
