@@ -137,7 +137,7 @@ def test_lengths_and_packing_keep_every_id(spark, folder, rows):
 
 def test_the_encoder_equals_the_tokenizer():
     definition = tokens.tokenizer_definition()
-    odd = ["A.b, C.. d.,e .f. x'S it's. É. á. Á, \x1c q\x00. \x00 w\x85z\xa0k. <|endoftext|> ΟΔΟΣ, 12.5, İx.", "", "x" * 5000]
+    odd = ["A.b, C.. d.,e .f. x'S it's. É. á. Á, \x1c q\x00. \x00 w\x85z\xa0k. <|endoftext|> a!<|endoftext|>. it's!? größe## größer naïve ÿ÷ß ΟΔΟΣ, 12.5, İx.", "", "x" * 5000]
     plain = Tokenizer.from_str(definition)
     assert tokens.encoder(definition)(odd) == [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in odd]
 

@@ -8,14 +8,16 @@ from collections.abc import Callable
 from functools import cache
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words whose ids an encoder keeps.
 MOST_WORDS = 600_000
 #: Closes each word when several are encoded at once. It is a token of its own in any text.
 MARK = "\0"
-#: A letter and the full stop or comma that ends its word.
-CLOSED_WORD = re.compile(rb"([a-z])([.,])(?=[ \n]|$)")
+#: Punctuation that follows a letter and ends its word. A bar may close a special token, and stays.
+CLOSING = re.compile(rb"[!-/:-@\[-`{}~](?<=[a-z].)[!-/:-@\[-`{-~]*(?=[ \n]|$)")
+#: Words that the tokenizer neither changes nor parts before it looks for its pairs: lower-case letters of Latin-1.
+PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -29,20 +31,33 @@ def encoder(definition: str) -> Callable[[list[str | None]], list[bytes]]:
     """A function that gives the ids of texts as little-endian unsigned 32-bit numbers; null counts as empty.
 
     Such a tokenizer encodes a text as its words one after the other, so each
-    distinct word is encoded once. It must ignore case, and part a letter from
-    a closing full stop or comma, which makes fewer words distinct. A Python
-    worker keeps its encoder, and the words it knows, from task to task.
+    distinct word is encoded once. It must ignore case, and part letters from
+    closing punctuation, which makes fewer words distinct. Words of plain
+    letters go straight to its byte-level model. A Python worker keeps its
+    encoder, and the words it knows, from task to task.
     """
     tokenizer = Tokenizer.from_str(definition)
     ids = lambda text: np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-    if list(ids("The \n\t end.")) != [*ids("the"), *ids("end"), *ids(".")] or len(ids(MARK)) != 1:
+    level, model = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False), tokenizer.model
+    spelling = {code: level.pre_tokenize_str(chr(code))[0][0] for code in range(0xDF, 0x100)}
+    plain_ids = lambda word: np.array([t.id for t in model.tokenize(word.translate(spelling))], "<u4").tobytes()
+    if list(ids("The \n\t end.!")) != [*ids("the"), *ids("end"), *ids(".!")] or len(ids(MARK)) != 1:
         raise ValueError("this encoder needs a tokenizer that drops white space and case")
+    if any(plain_ids(word) != ids(word).tobytes() for word in ("morning", "größe")):
+        raise ValueError("this encoder needs a tokenizer with a byte-level model")
     mark = ids(MARK)[0]
     known: dict[bytes, bytes] = {}
 
     def learn(words: list[bytes]) -> None:
-        for at in range(0, len(words), 2000):
-            part = words[at : at + 2000]
+        others = []
+        for word in words:
+            text = word.decode()
+            if PLAIN_WORD.fullmatch(text):
+                known[word] = plain_ids(text)
+            else:
+                others.append(word)
+        for at in range(0, len(others), 2000):
+            part = others[at : at + 2000]
             found = ids("".join(f"{w.decode()} {MARK} " for w in part))
             data, start = found.tobytes(), 0
             for word, end in zip(part, np.flatnonzero(found == mark).tolist()):
@@ -52,14 +67,14 @@ def encoder(definition: str) -> Callable[[list[str | None]], list[bytes]]:
     def encode(texts: list[str | None]) -> list[bytes]:
         out = []
         for text in texts:
-            words = CLOSED_WORD.sub(rb"\1 \2 ", (text or "").encode().lower()).split()
+            words = CLOSING.sub(rb" \g<0>", (text or "").encode().lower()).split()
             new = set(words).difference(known)
             if len(known) + len(new) > MOST_WORDS:
                 known.clear()
                 new = set(words)
-            plain = [w for w in new if b"\0" not in w]
-            learn(plain)
-            if len(plain) < len(new):
+            unmarked = [w for w in new if b"\0" not in w]
+            learn(unmarked)
+            if len(unmarked) < len(new):
                 known.update((w, ids(w.decode()).tobytes()) for w in new if b"\0" in w)
             out.append(b"".join(map(known.__getitem__, words)))
         return out
