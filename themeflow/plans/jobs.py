@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeflow.config import DEFAULTS, Settings
-from themeflow.operators import correlation, features, linkage, measures, model, quality, reports, returns, signals
+from themeflow.operators import backfill, correlation, features, linkage, measures, model, quality, reports, returns, signals
+from themeflow.operators import investor_lead as lead
 from themeflow.session import materialize, new_store
 from themeflow.sources import files, ingest, vendor
 
@@ -89,6 +90,11 @@ def validate_flows(spark: SparkSession, data_dir: str, store: str | None = None)
     return spark.read.parquet(f"{out}/quarantine_flows")
 
 
+def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges missing inside each ticker's prices and flows, to request again from the vendor."""
+    return backfill.backfill_requests(vendor.read_bars(spark, data_dir), vendor.read_flows(spark, data_dir), vendor.read_listings(spark, data_dir))
+
+
 # ---------------------------------------------------------------- measures and signals
 
 
@@ -99,6 +105,13 @@ def ticker_daily_measures(spark: SparkSession, data_dir: str, settings: Settings
     return measures.ticker_daily_measures(bars, flows, settings.surge_window)
 
 
+def investor_lead(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Five-session returns after each investor category's heavy buying, to see whose buying is worth following."""
+    bars = measures.bar_measures(vendor.clean_bars(vendor.read_bars(spark, data_dir)), settings.surge_window)
+    flows = vendor.clean_flows(vendor.read_flows(spark, data_dir))
+    return lead.investor_lead(bars, flows, vendor.read_investor_types(spark, data_dir), settings.lookahead, settings.quality_threshold, settings.label_threshold)
+
+
 def build_cluster_signals(
     spark: SparkSession,
     bars: DataFrame,
