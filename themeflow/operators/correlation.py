@@ -129,22 +129,27 @@ def _block_pairs(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def pairwise_correlation(vectors: DataFrame, block_size: int = DEFAULTS.correlation_block_size) -> DataFrame:
-    """``(ticker_a, ticker_b, n_common, correlation, distance)`` for every pair ``ticker_a < ticker_b``."""
+def pairwise_correlation(vectors: DataFrame, block_size: int = DEFAULTS.correlation_block_size, within: tuple[str, ...] = ()) -> DataFrame:
+    """``(ticker_a, ticker_b, n_common, correlation, distance)`` for every pair ``ticker_a < ticker_b``.
+
+    Only tickers equal in the columns ``within`` are paired.
+    """
     ship_package(vectors.sparkSession)
-    n_tickers = vectors.select(F.count("*")).scalar()
+    n_tickers = vectors.groupBy(*within).agg(F.count("*").alias("n")).select(F.coalesce(F.max("n"), F.lit(0))).scalar()
     n_blocks = F.greatest(F.lit(1), F.ceil(n_tickers / F.lit(block_size))).cast("int")
-    blocked = vectors.select("ticker", "vec", F.pmod(F.xxhash64("ticker"), n_blocks).cast("int").alias("block"))
+    blocked = vectors.select(*within, "ticker", "vec", F.pmod(F.xxhash64("ticker"), n_blocks).cast("int").alias("block"))
     copies = blocked.select(
+        *within,
         "ticker",
         "vec",
         "block",
         F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other"),
     ).select(
+        *within,
         "ticker",
         "vec",
         "block",
         F.least("block", "other").alias("lo"),
         F.greatest("block", "other").alias("hi"),
     )
-    return copies.groupBy("lo", "hi").applyInPandas(_block_pairs, schema=PAIR_SCHEMA)
+    return copies.groupBy("lo", "hi", *within).applyInPandas(_block_pairs, schema=PAIR_SCHEMA)

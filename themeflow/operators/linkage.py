@@ -179,7 +179,12 @@ def cut_tree(spark: SparkSession, steps: DataFrame, tickers: DataFrame, k: int)
     n = tickers.select("ticker").distinct().count()
     if n < k:
         raise ValueError(f"cannot cut {n} tickers into {k} clusters")
-    applied = steps.where(F.col("step") <= n - k).select(F.col("right_min").alias("ticker"), F.col("left_min").alias("up"))
+    return apply_merges(spark, steps.where(F.col("step") <= n - k), tickers, n)
+
+
+def apply_merges(spark: SparkSession, merges: DataFrame, tickers: DataFrame, n: int) -> DataFrame:
+    """``(ticker, root)`` for the ``n`` given tickers after the given merges; ``root`` is the smallest member."""
+    applied = merges.select(F.col("right_min").alias("ticker"), F.col("left_min").alias("up"))
     with shuffle_partitions(spark, n):
         labels = _checkpoint(
             tickers.select("ticker").distinct().join(applied, "ticker", "left").select(

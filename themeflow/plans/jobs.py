@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeflow.config import DEFAULTS, Settings
-from themeflow.operators import backfill, correlation, features, linkage, measures, model, quality, reports, returns, signals
+from themeflow.operators import backfill, correlation, features, history, linkage, measures, model, quality, reports, returns, signals
 from themeflow.operators import investor_lead as lead
 from themeflow.session import materialize, new_store
-from themeflow.sources import files, ingest, vendor
+from themeflow.sources import files, ingest, vendor, versions
 
 
 def _store(spark: SparkSession, store: str | None, name: str) -> str:
@@ -201,6 +201,19 @@ def build_theme_clusters(
     return files.read_cluster_map(spark, f"{out}/cluster_map")
 
 
+def theme_history(spark: SparkSession, data_dir: str, k: int = DEFAULTS.n_clusters, store: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Themes as of dates throughout history, stored with their dates, so that past days can be read without hindsight."""
+    out = _store(spark, store, "theme-history")
+    panel = materialize(aligned_returns(spark, data_dir))
+    versions.publish(history.theme_history(spark, panel, k, settings), f"{out}/theme_history")
+    return versions.read_published(spark, f"{out}/theme_history", "as_of date, ticker string, cluster int")
+
+
+def theme_stability(spark: SparkSession, data_dir: str, k: int = DEFAULTS.n_clusters, store: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many tickers keep their theme from one snapshot to the next, to tell lasting themes from noise."""
+    return history.theme_stability(theme_history(spark, data_dir, k, store, settings))
+
+
 def recluster_report(
     spark: SparkSession, data_dir: str, k: int = 5, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
