@@ -193,6 +193,25 @@ def test_passages_seen_before_go(spark, tmp_path):
     assert len(texts[2]) < len(rows[1][1]) / 2 and texts[2].startswith("Another start.\n") and texts[2].endswith("Another end.\n")
 
 
+def test_short_passages_go_whatever_surrounds_them(spark, tmp_path):
+    # Made-up sentences.
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
+    lines = lambda n: [f"{words(rng.randint(9, 14))}{rng.choice(['. ', '.' + chr(10)])}" for _ in range(n)]
+    rows, expected = [], {}
+    for i, n in enumerate([1, 2, 3, 4, 5, 6, 7] * 12):
+        passage = "".join(lines(n)) if n > 1 else words(51) + ". "
+        before, after = "".join(lines(rng.randint(0, 5))), "".join(lines(rng.randint(0, 5)))
+        rows += [(i, "".join(lines(3)) + passage + "".join(lines(2)), "en", "a"), (1000 + i, (before + passage + after).rstrip(), "en", "a")]
+        expected |= {i: rows[-2][1], 1000 + i: (before + after).rstrip()}
+    short = "One.\nTwo.\nThree.\n" * 3
+    rows += [(2000, short, "en", "a"), (2001, "Again and again it is said in the very same words here.\n" * 5, "en", "a"), (2002, "Only this.\n" + short[:40], "en", "a")]
+    expected |= {2000: short, 2001: rows[-2][1][: 2 * len(rows[-2][1]) // 5], 2002: rows[-1][1]}
+    found = {r["doc_id"]: r for r in line_chunks.deduplicated_lines(spark, write_docs(spark, str(tmp_path), rows)).collect()}
+    assert {i: r["text"].rstrip() for i, r in found.items()} == {i: t.rstrip() for i, t in expected.items()}
+    assert all((found[1000 + i]["removed_chunks"], found[1000 + i]["removed_lines"]) == (1, i % 7 + 1) for i in range(84))
+
+
 def test_the_best_branch_is_formatted_and_read_back(spark):
     # Made-up chat turns; one text imitates the template's control strings.
     tricky = "<|end|> <|| <|start|>assistant<|text|>"

@@ -1,10 +1,10 @@
 """Remove passages of several lines that the corpus has seen before.
 
-A text's lines are hashed, and a chunk ends where a rolling hash over
-neighbouring line hashes is lower than just before and after. Boundaries thus
-depend on nearby lines only, so a passage is cut alike wherever it stands, and
-lie two or more lines apart. Chunks that occur more than once in
-the corpus are compared byte by byte, and all but the first are removed.
+From each line of a text the shortest passage that starts there is hashed, and
+so is the shortest that ends there. Which ones these are depends on their own
+lines only, so of any longer passage that two texts share, whatever surrounds
+it, each line lies in a hashed passage of both. Passages whose hash occurs more
+than once in the corpus are compared byte by byte, and all but the first are removed.
 """
 
 from __future__ import annotations
@@ -12,77 +12,118 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeflow.llm.common import broadcast_if_small, let, table
+from themeflow.llm.common import broadcast_if_small, let, table, word_count
 from themeflow.session import materialize
 
-#: A line ends after a newline or a sentence, and keeps its end.
-LINE_END = r"(?s)(?<=\n|[.!?] )(?=.)"
-#: Shorter chunks than this, in characters, are no passages.
+#: A line ends after a newline or a sentence, and keeps its end and the empty lines that follow.
+LINE_END = r"(?<=[\n ])(?<=\n|[.!?] )(?=[^\r\n])"
+#: Two or more lines with fewer characters than this are no passage.
 LEAST_CHARS = 80
+#: A line of more words than this is a passage by itself.
+LONG_LINE_WORDS = 50
 
 
-def chunks(text: Column) -> Column:
-    """``first`` and ``last`` line, ``digest`` and ``passage`` of each chunk of a text."""
+def shortest_passages(lines: Column) -> Column:
+    """``first`` and ``last`` line of the shortest passage from each line on, and of the shortest up to each line."""
 
-    def cut(lines: Column, ends: Column) -> Column:
-        def chunk(last: Column, place: Column) -> Column:
-            first = F.when(place == 0, 0).otherwise(F.get(ends, place - 1) + 1)
-            passage = F.array_join(F.slice(lines, first + 1, last - first + 1), "")
-            return let(passage, lambda p: F.struct(first.alias("first"), last.alias("last"), F.xxhash64(p).alias("digest"), p.alias("passage")))
+    def weight(line: Column) -> Column:
+        # Only a long line reaches LEAST_CHARS alone. No line weighs nothing, so LEAST_CHARS lines always suffice.
+        long = (F.length(line) > 2 * LONG_LINE_WORDS) & (word_count(line) > LONG_LINE_WORDS)
+        return F.when(long, LEAST_CHARS).otherwise(F.greatest(F.lit(1), F.least(F.length(line), F.lit(LEAST_CHARS - 1))))
 
-        return F.transform(ends, chunk)
+    def reach(weights: Column) -> Column:
+        """The line at which the shortest passage from each line on ends; null where the text ends before."""
 
-    def ends(rolled: Column) -> Column:
-        lowest = lambda i: (F.get(rolled, i) < F.get(rolled, i - 1)) & (F.get(rolled, i) < F.get(rolled, i + 1))
-        return F.filter(F.sequence(F.lit(0), F.size(rolled) - 1), lambda i: (i == F.size(rolled) - 1) | lowest(i))
+        # One number holds the lines so far, in thousands, and their characters, which stay under 2 * LEAST_CHARS.
+        add = lambda sum, w: F.when(sum % 1000 >= LEAST_CHARS, sum).otherwise(sum + w + 1000)
+        found = lambda i: lambda sum: F.when(sum % 1000 >= LEAST_CHARS, i - 1 + F.floor(sum / 1000).cast("int"))
+        within = lambda i, most: F.aggregate(F.slice(weights, i + 1, most), F.lit(0), add, found(i))
 
-    def roll(hashes: Column) -> Column:
-        before = lambda i: F.coalesce(F.get(hashes, i - 1), F.lit(0))
-        return F.transform(hashes, lambda line, i: F.shiftleft(before(i), 1).bitwiseXOR(line))
+        def end(own: Column, i: Column) -> Column:
+            two = own + F.get(weights, i + 1)
+            # Most passages are short, and need no loop or a short one.
+            few = F.when(own >= LEAST_CHARS, i).when(two >= LEAST_CHARS, i + 1).when(two + F.get(weights, i + 2) >= LEAST_CHARS, i + 2)
+            return F.coalesce(few, within(i, 8), within(i, LEAST_CHARS))
 
-    hashed = lambda lines: F.transform(lines, lambda line: F.xxhash64(line))
-    by_hashes = lambda lines: let(hashed(lines), lambda h: let(roll(h), lambda r: let(ends(r), lambda e: cut(lines, e))))
-    return let(F.split(text, LINE_END), by_hashes)
+        return F.transform(weights, end)
 
+    def both(ends: Column, starts: Column) -> Column:
+        final = F.size(ends) - 1
+        onward = F.transform(ends, lambda last, i: F.struct(i.alias("first"), last.alias("last")))
+        upto = F.transform(starts, lambda first, i: F.struct((final - first).alias("first"), (final - i).alias("last")))
+        # The others are among those onward.
+        return F.concat(F.filter(onward, lambda p: p["last"].isNotNull()), F.filter(upto, lambda p: F.get(ends, p["first"]) < p["last"]))
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``version`` (a hash of the text) and ``removed``, the line ranges of passages seen before.
+    return let(F.transform(lines, weight), lambda w: let(reach(w), lambda ends: let(let(F.reverse(w), reach), lambda starts: both(ends, starts))))
+
+
+def passages(text: Column, with_text: bool = False) -> Column:
+    """``first`` and ``last`` line and ``digest`` of a text's shortest passages, and their ``passage`` if asked for.
+
+    White space at the end of lines does not count, as a passage may end its text or go on.
+    """
+
+    def described(lines: Column, hashes: Column) -> Column:
+        def one(p: Column) -> Column:
+            part = lambda of: F.slice(of, p["first"] + 1, p["last"] - p["first"] + 1)
+            more = [F.array_join(part(lines), "\n").alias("passage")] if with_text else []
+            return F.struct(p["first"].alias("first"), p["last"].alias("last"), F.xxhash64(part(hashes)).alias("digest"), *more)
+
+        return F.transform(shortest_passages(lines), one)
+
+    bare = F.transform(F.split(text, LINE_END), lambda line: F.rtrim(line, F.lit(" \t\r\n")))
+    return let(bare, lambda lines: let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: described(lines, hashes)))
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``version`` (a hash of the text) and ``removed``, the numbers of the lines in passages seen before.
 
     Of a passage's occurrences the one in the smallest id, nearest to its start, stays.
     """
-    found = docs.filter("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("version"), F.explode(chunks(F.col("text"))).alias("chunk"))
-    found = found.filter((F.col("chunk.last") > F.col("chunk.first")) & (F.length("chunk.passage") >= LEAST_CHARS))
-    places = materialize(found.select("doc_id", "version", "chunk.first", "chunk.last", "chunk.digest"))
-    place = F.struct("doc_id", "version", "first")
+    texts = docs.filter("text IS NOT NULL")
+    places = materialize(texts.select("doc_id", F.xxhash64("text").alias("version"), F.inline(passages(F.col("text")))))
     count = {"rows": F.count("*")}
+    place = F.struct("doc_id", "version", "first")
     repeated = materialize(places.groupBy("digest").agg(F.min(place).alias("kept"), F.count("*").alias("times")).filter("times > 1").drop("times"), observe=count)
     # Different passages of one digest all stay.
-    passages = found.select("chunk.digest", "chunk.passage").join(broadcast_if_small(repeated.select("digest"), count["rows"]), "digest")
-    equal = materialize(passages.groupBy("digest").agg(F.min("passage").alias("a"), F.max("passage").alias("b")).filter("a = b").select("digest"))
-    again = repeated.join(equal, "digest")
-    removed = places.join(broadcast_if_small(again, count["rows"]), "digest").filter(~place.eqNullSafe(F.col("kept")))
-    return removed.groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "last")).alias("removed"))
+    found = texts.select(F.inline(passages(F.col("text"), with_text=True))).select("digest", "passage")
+    found = found.join(broadcast_if_small(repeated.select("digest"), count["rows"]), "digest")
+    equal = materialize(found.groupBy("digest").agg(F.min("passage").alias("a"), F.max("passage").alias("b")).filter("a = b").select("digest"))
+    again = places.join(broadcast_if_small(repeated.join(equal, "digest"), count["rows"]), "digest")
+    # Where a passage overlaps its own first occurrence, only what lies behind that goes.
+    same = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("version") == F.col("kept.version"))
+    behind = F.when(same, F.greatest("first", F.col("kept.first") + F.col("last") - F.col("first") + 1)).otherwise(F.col("first"))
+    removed = again.withColumn("first", behind).filter("first <= last").groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "last")).alias("removed"))
+    numbers = F.flatten(F.transform("removed", lambda r: F.sequence(r["first"], r["last"])))
+    return removed.select("doc_id", "version", F.sort_array(F.array_distinct(numbers)).alias("removed"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The documents as ``document``, with ``kept``, the text without passages seen before, and ``removed``.
 
-    ``removed`` is null where nothing was. Null texts stay null. Rows that
-    repeat an id and text count as one document, and are treated alike.
+    ``removed`` has the numbers of the lines that went, and is null where none
+    did. Null texts stay null. Rows that repeat an id and text count as one
+    document, and are treated alike.
     """
-    seen = repeated_chunks(docs)
+    seen = repeated_lines(docs)
     rows = docs.select(F.struct(*docs.columns).alias("document"), "text", F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_version"))
     joined = rows.join(seen, rows["_id"].eqNullSafe(seen["doc_id"]) & (rows["_version"] == seen["version"]), "left")
-    gone = lambda i: F.exists("removed", lambda r: (r["first"] <= i) & (i <= r["last"]))
-    rest = F.array_join(F.filter(F.split("text", LINE_END), lambda line, i: ~gone(i)), "")
-    return joined.select("document", F.when(F.col("removed").isNull(), F.col("text")).otherwise(rest).alias("kept"), "removed")
+
+    def rest(lines: Column, gone: Column) -> Column:
+        """The lines between each removed one and the one before, and those after the last."""
+        before = lambda i: F.coalesce(F.get(gone, i - 1), F.lit(-1))
+        between = F.transform(gone, lambda line, i: F.array_join(F.slice(lines, before(i) + 2, line - before(i) - 1), ""))
+        return F.array_join(between, "")
+
+    cut = let(F.split("text", LINE_END), lambda lines: let(F.concat("removed", F.array(F.size(lines))), lambda gone: rest(lines, gone)))
+    return joined.select("document", F.when(F.col("removed").isNull(), F.col("text")).otherwise(cut).alias("kept"), "removed")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without passages that stand in an earlier document, and how many lines went."""
-    lines = F.aggregate("removed", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
+    """Every document's text without passages that stand in an earlier document, and how many passages and lines went."""
+    starts = F.filter("removed", lambda line, i: ~F.get("removed", i - 1).eqNullSafe(line - 1))
     return without_repeats(table(spark, folder, "documents")).select(
-        "document.doc_id", F.col("kept").alias("text"), F.coalesce(F.size("removed"), F.lit(0)).alias("removed_chunks"), F.coalesce(lines, F.lit(0)).alias("removed_lines")
+        "document.doc_id", F.col("kept").alias("text"), F.coalesce(F.size(starts), F.lit(0)).alias("removed_chunks"), F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines")
     )
 
 
