@@ -183,6 +183,15 @@ def test_held_out_texts_get_their_language(spark, folder, rows):
     assert all((found[i]["lang_pred"], found[i]["score"]) == ("und", 0.0) for i in (300, 301, 302))
 
 
+def test_every_language_is_learned(spark):
+    rng = random.Random(4)
+    vocabulary = {f"l{k:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)] for k in range(130)}
+    rows = [(i, " ".join(rng.choices(own, k=30)), lang) for i, (lang, own) in enumerate([*vocabulary.items()] * 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = docs.select("lang", language.classify(docs["text"], language.learn(docs)).alias("found")).collect()
+    assert all(r["found"]["lang"] == r["lang"] and r["found"]["margin"] > language.LEAST_MARGIN for r in found)
+
+
 def test_passages_seen_before_go(spark, tmp_path):
     line = lambda n: f"Sentence {n} of a passage that more than one document holds.\n"
     passage = "".join(map(line, range(12)))

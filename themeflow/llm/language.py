@@ -20,8 +20,8 @@ from themeflow.session import ship_package
 
 #: A dictionary is made of about so many texts, and of so many characters of each at most.
 SAMPLE_TEXTS, SAMPLE_CHARS = 160, 600
-#: At most so many languages, the most frequent ones, are learned.
-MOST_LANGUAGES = 100
+#: So many languages are compared at a time, as each needs a few MB for its coder.
+GROUP_LANGUAGES = 100
 #: Texts are encoded in short blocks, so that a long text leans on the dictionary throughout.
 BLOCK_BYTES = 512
 #: Closes each block: a block that saves nothing is stored as it is, which would make all languages equal on short texts.
@@ -44,7 +44,7 @@ def held_out(doc_id: Column) -> Column:
 def learn(docs: DataFrame) -> dict[str, bytes]:
     """A dictionary for each language from a bounded sample of the labelled texts outside the held-out quarter."""
     known = docs.select("lang", "text", "doc_id").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("doc_id")))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()}
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
         return {}
     rate = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, SAMPLE_TEXTS / n)])
@@ -59,24 +59,38 @@ def learn(docs: DataFrame) -> dict[str, bytes]:
 def classify(text: Column, dictionaries: dict[str, bytes]) -> Column:
     """``lang`` and ``margin`` (0 to 1) of each text; ``und`` and 0 for null and for texts without a letter."""
 
+    def coder(content: bytes) -> zstandard.ZstdCompressor:
+        sample = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        sample.precompute_compress(level=LEVEL)
+        return zstandard.ZstdCompressor(level=LEVEL, dict_data=sample, write_content_size=False)
+
+    def blocks(text: str | None) -> list[bytes]:
+        if text is None or not any(map(str.isalpha, text)):
+            return []
+        data = words(text)
+        return [data[i : i + BLOCK_BYTES] + PADDING for i in range(0, len(data), BLOCK_BYTES)]
+
+    def name(sizes: list[tuple[int, str]]) -> tuple[str, float]:
+        if not sizes:
+            return "und", 0.0
+        return sizes[0][1], 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
+
     @F.pandas_udf("lang string, margin double")
     def smallest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        coders = {}
-        for lang, content in dictionaries.items():
-            sample = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            sample.precompute_compress(level=LEVEL)
-            coders[lang] = zstandard.ZstdCompressor(level=LEVEL, dict_data=sample, write_content_size=False)
-
-        def one(text: str | None) -> tuple[str, float]:
-            if not coders or text is None or not any(map(str.isalpha, text)):
-                return "und", 0.0
-            data = words(text)
-            blocks = [data[i : i + BLOCK_BYTES] + PADDING for i in range(0, len(data), BLOCK_BYTES)]
-            sizes = sorted((sum(len(coder.compress(b)) for b in blocks), lang) for lang, coder in coders.items())
-            return sizes[0][1], 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
-
+        langs = list(dictionaries)
+        groups = [langs[i : i + GROUP_LANGUAGES] for i in range(0, len(langs), GROUP_LANGUAGES)]
+        coders, ready = {}, None
         for batch in batches:
-            yield pd.DataFrame([one(t) for t in batch], columns=["lang", "margin"])
+            best: list[list[tuple[int, str]]] = [[] for _ in batch]
+            for group in groups:
+                if ready != group:
+                    coders.clear()
+                    coders.update((lang, coder(dictionaries[lang])) for lang in group)
+                    ready = group
+                for i, text in enumerate(batch):
+                    if parts := blocks(text):
+                        best[i] = sorted(best[i] + [(sum(len(c.compress(b)) for b in parts), lang) for lang, c in coders.items()])[:2]
+            yield pd.DataFrame([name(sizes) for sizes in best], columns=["lang", "margin"])
 
     return smallest(text)
 
