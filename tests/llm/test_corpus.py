@@ -183,6 +183,13 @@ def test_held_out_texts_get_their_language(spark, folder, rows):
     assert all((found[i]["lang_pred"], found[i]["score"]) == ("und", 0.0) for i in (300, 301, 302))
 
 
+def test_copies_leave_every_language_its_dictionary(spark):
+    rows = [(i, "the same stone " * 9, "en") for i in range(3000)] + [(5000 + i, f"river number {chr(97 + i)}", "en") for i in range(20)]
+    learned = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))["en"]
+    expected = {t for i, t, _ in rows if zlib.crc32(str(i).encode()) % 4 != 2}
+    assert len(learned) == sum(len(language.words(t)) for t in expected) and all(language.words(t) in learned for t in expected)
+
+
 def test_every_language_is_learned(spark):
     rng = random.Random(4)
     vocabulary = {f"l{k:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)] for k in range(130)}

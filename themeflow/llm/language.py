@@ -12,13 +12,13 @@ from collections.abc import Iterator
 import pandas as pd
 import regex
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from themeflow.llm.common import table
 from themeflow.session import ship_package
 
-#: A dictionary is made of about so many texts, and of so many characters of each at most.
+#: A dictionary is made of so many different texts at most, and of so many characters from the start of each.
 SAMPLE_TEXTS, SAMPLE_CHARS = 160, 600
 #: So many languages are compared at a time, as each needs a few MB for its coder.
 GROUP_LANGUAGES = 100
@@ -42,16 +42,16 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learn(docs: DataFrame) -> dict[str, bytes]:
-    """A dictionary for each language from a bounded sample of the labelled texts outside the held-out quarter."""
-    known = docs.select("lang", "text", "doc_id").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("doc_id")))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    if not counts:
-        return {}
-    rate = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, SAMPLE_TEXTS / n)])
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < rate[F.col("lang")] * 1_000_000
-    sample = known.filter(F.col("lang").isin(*counts) & chosen).select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct()
+    """A dictionary for each language from a bounded sample of the labelled texts outside the held-out quarter.
+
+    The sample is of different texts, those with the smallest hashes, so that copies take no other text's place.
+    """
+    known = docs.filter(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    known = known.filter(F.col("text").rlike(r"\p{L}")).withColumn("hash", F.xxhash64("text"))
+    smallest = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = known.select("lang", "hash").distinct().withColumn("place", smallest).filter(F.col("place") <= SAMPLE_TEXTS).drop("place")
     texts: dict[str, list[str]] = {}
-    for row in sample.orderBy("lang", "text").collect():
+    for row in known.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "text").distinct().orderBy("lang", "text").collect():
         texts.setdefault(row["lang"], []).append(row["text"])
     return {lang: b"".join(map(words, t)) for lang, t in sorted(texts.items())}
 
