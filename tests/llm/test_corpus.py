@@ -132,6 +132,9 @@ def test_lengths_and_packing_keep_every_id(spark, folder, rows):
     for limit in (sizes[3] + 1, 100, 10**6):
         answer = lengths.at_limit(totals, limit).first()
         assert (answer["tokens_kept"], answer["documents_longer"]) == (sum(min(n, limit) for n in sizes), sum(n > limit for n in sizes))
+    above = lengths.at_limit(totals.filter("tokens > 9"), 4).first()
+    longer = [n for n in sizes if n > 9]
+    assert above.asDict() == {"tokens": 4, "documents": 0, "documents_longer": len(longer), "tokens_longer": sum(longer), "share_within": 0.0, "tokens_kept": 4 * len(longer)}
     assert lengths.at_share(totals, 0.5).first()["tokens"] == sizes[(len(sizes) - 1) // 2]
 
 

@@ -52,9 +52,21 @@ def context_totals(histogram: DataFrame) -> DataFrame:
 
 
 def at_limit(totals: DataFrame, limit: int) -> DataFrame:
-    """The answers for any context limit: those of the longest length within it, with longer documents cut at the limit."""
-    within = totals.filter(F.col("tokens") <= limit).orderBy(F.desc("tokens")).limit(1)
-    return within.withColumn("tokens_kept", F.col("tokens_kept") + (limit - F.col("tokens")) * F.col("documents_longer")).withColumn("tokens", F.lit(limit))
+    """The answers for any context limit: those of the longest length within it, with longer documents cut at the limit.
+
+    If every document is longer, all are cut, and ``documents``, the number at that longest length, is 0.
+    """
+    over = F.col("tokens") > limit
+    nearest = totals.orderBy(over, F.abs(F.col("tokens") - limit)).limit(1)
+    longer = F.col("documents_longer") + F.when(over, F.col("documents")).otherwise(0)
+    return nearest.select(
+        F.lit(limit).alias("tokens"),
+        F.when(over, 0).otherwise(F.col("documents")).alias("documents"),
+        longer.alias("documents_longer"),
+        (F.col("tokens_longer") + F.when(over, F.col("tokens") * F.col("documents")).otherwise(0)).alias("tokens_longer"),
+        F.when(over, 0.0).otherwise(F.col("share_within")).alias("share_within"),
+        F.when(over, limit * longer).otherwise(F.col("tokens_kept") + (limit - F.col("tokens")) * longer).alias("tokens_kept"),
+    )
 
 
 def at_share(totals: DataFrame, share: float) -> DataFrame:
