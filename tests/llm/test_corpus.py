@@ -251,6 +251,12 @@ def test_digests_of_numbered_turns(spark):
     assert chat.conversation_digests(rows.limit(0)).count() == 0
 
 
+def test_turns_without_a_conversation_are_kept_as_one(spark):
+    # Made-up chat turns.
+    rows = spark.createDataFrame([(None, 0, "user", "a"), (None, 1, "assistant", "b"), (1, 0, "user", "c")], "conv_id long, turn long, role string, text string")
+    assert {r["conv_id"]: (r["n_turns"], r["loss_chars"]) for r in chat.conversation_digests(rows).collect()} == {None: (2, 1), 1: (1, 0)}
+
+
 def test_the_pipeline_keeps_columns_and_takes_empty_tables(spark, folder, nothing, rows):
     docs = common.table(spark, folder, "documents")
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -30,8 +30,8 @@ def unescape(text: Column) -> Column:
 def branches(messages: DataFrame, best: int = 1) -> DataFrame:
     """``(tree, leaf, node, depth)`` for every message of each tree's best branches.
 
-    ``messages`` has ``tree``, ``node``, ``parent`` and ``score``; ids are
-    unique within a tree. A message whose parent is null or missing is a root.
+    ``messages`` has ``tree`` (never null), ``node``, ``parent`` and ``score``;
+    ids are unique within a tree. A message whose parent is null or missing is a root.
     Branches rank by mean score (null: 0), then by length, then by the leaf's
     id. Messages in a cycle belong to no branch.
     """
@@ -60,8 +60,9 @@ def branches(messages: DataFrame, best: int = 1) -> DataFrame:
 def format_conversations(messages: DataFrame, best: int = 1) -> DataFrame:
     """``tree``, ``leaf``, the formatted ``conversation`` and ``loss``, the spans of it that are learned.
 
-    Null roles and texts count as empty. Spans have a ``start`` from 0 and a ``length``, in characters.
+    Null roles and texts count as empty, and messages without a tree as one tree. Spans have a ``start`` from 0 and a ``length``, in characters.
     """
+    messages = messages.withColumn("tree", F.struct("tree"))  # equal to itself in joins, also around a null
     said = messages.select("tree", "node", *[escape(F.coalesce(c, F.lit(""))).alias(c) for c in ("role", "text")])
     turns = branches(messages, best).join(said, ["tree", "node"])
     head = F.concat(F.lit(START), F.col("role"), F.lit(TEXT))
@@ -70,7 +71,7 @@ def format_conversations(messages: DataFrame, best: int = 1) -> DataFrame:
     span = F.struct("start", F.length("text").alias("length"))
     in_order = F.sort_array(F.collect_list(F.struct("depth", "turn", F.when(F.col("role") == LEARNED_ROLE, span).alias("span"))))
     return turns.groupBy("tree", "leaf").agg(in_order.alias("turns")).select(
-        "tree", "leaf", F.array_join("turns.turn", "").alias("conversation"), F.filter("turns.span", lambda s: s.isNotNull()).alias("loss")
+        "tree.tree", "leaf", F.array_join("turns.turn", "").alias("conversation"), F.filter("turns.span", lambda s: s.isNotNull()).alias("loss")
     )
 
 
@@ -92,8 +93,11 @@ def threads(rows: DataFrame) -> DataFrame:
 
 
 def conversation_digests(rows: DataFrame) -> DataFrame:
-    """Format all conversations, and describe each by what is read back from its formatted text and loss mask."""
-    formatted = format_conversations(threads(rows).filter("tree IS NOT NULL"))
+    """Format all conversations, and describe each by what is read back from its formatted text and loss mask.
+
+    Turns without a conversation's id are taken as one conversation.
+    """
+    formatted = format_conversations(threads(rows))
     turns = read_turns(F.col("conversation"))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     learned = F.array_join(F.transform("loss", lambda s: unescape(F.substr("conversation", s["start"] + 1, s["length"]))), "")
