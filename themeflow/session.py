@@ -92,7 +92,8 @@ def materialize(df, spark: SparkSession | None = None, observe: dict | None = No
     grows with the number of rounds, and a lost executor only recomputes
     the current round. ``observe`` maps names to aggregate expressions that
     are computed during the write and replaced by their values. Give the
-    result to ``release`` once nothing reads it any more.
+    result to ``release`` once nothing reads it any more. Shuffle files of
+    the write are deleted when it ends, as nothing needs them again.
     """
     spark = spark or df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/themeflow-work/{uuid.uuid4().hex}"
@@ -101,11 +102,17 @@ def materialize(df, spark: SparkSession | None = None, observe: dict | None = No
         from pyspark.sql import Observation
 
         obs = Observation()
-        df.observe(obs, *[expr.alias(name) for name, expr in observe.items()]).write.parquet(path)
+        df = df.observe(obs, *[expr.alias(name) for name, expr in observe.items()])
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup, "false")
+    spark.conf.set(cleanup, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(cleanup, before)
+    if observe:
         observe.clear()
         observe.update(obs.get)
-    else:
-        df.write.parquet(path)
     stored = spark.read.schema(schema).parquet(path)
     stored.stored_at = path
     return stored
