@@ -1,10 +1,11 @@
 """Remove passages of several lines that the corpus has seen before.
 
-From each line of a text the shortest passage that starts there is hashed, and
-so is the shortest that ends there. Which ones these are depends on their own
-lines only, so of any longer passage that two texts share, whatever surrounds
-it, each line lies in a hashed passage of both. Passages whose hash occurs more
-than once in the corpus are compared byte by byte, and all but the first are removed.
+Every line opens a chunk: a hash rolls over the hashes of each line and the
+next, and a line of many words is a chunk by itself. A chunk depends on its own
+lines only, so of any passage that two texts share, whatever surrounds it, all
+chunks are found in both. Only hashes and places are shuffled to find the chunks that
+occur more than once; their texts are then fetched and compared byte by byte.
+Repeated chunks that touch grow into one passage, and all but its first occurrence are removed.
 """
 
 from __future__ import annotations
@@ -12,125 +13,107 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeflow.llm.common import broadcast_if_small, let, table, word_count
-from themeflow.session import materialize
+from themeflow.llm.common import let, table, word_count
+from themeflow.session import materialize, release
 
 #: A line ends after a newline or a sentence, and keeps its end and the empty lines that follow.
 LINE_END = r"(?<=[\n ])(?<=\n|[.!?] )(?=[^\r\n])"
-#: Two or more lines with fewer characters than this are no passage.
+#: Repeated lines with fewer characters than this are no passage, and stay.
 LEAST_CHARS = 80
-#: A line of more words than this is a passage by itself.
+#: A line of more words than this is a chunk by itself.
 LONG_LINE_WORDS = 50
 
 
-def shortest_passages(lines: Column) -> Column:
-    """``first`` and ``last`` line of the shortest passage from each line on, and of the shortest up to each line."""
+def bare_lines(text: Column) -> Column:
+    """The lines of a text without the white space at their ends, as a passage may end its text or go on."""
+    return F.transform(F.split(text, LINE_END), lambda line: F.rtrim(line, F.lit(" \t\r\n")))
 
-    def weight(line: Column) -> Column:
-        # Only a long line reaches LEAST_CHARS alone. No line weighs nothing, so LEAST_CHARS lines always suffice.
-        long = (F.length(line) > 2 * LONG_LINE_WORDS) & (word_count(line) > LONG_LINE_WORDS)
-        return F.when(long, LEAST_CHARS).otherwise(F.greatest(F.lit(1), F.least(F.length(line), F.lit(LEAST_CHARS - 1))))
 
-    def reach(weights: Column) -> Column:
-        """The line at which the shortest passage from each line on ends; null where the text ends before."""
+def chunks(texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``version``, ``first`` and ``last`` line and ``digest`` of every chunk."""
+    lines = texts.select("doc_id", "version", bare_lines(F.col("text")).alias("lines"))
+    following = F.slice("lines", F.lit(2), F.size("lines"))
+    pairs = lines.select("doc_id", "version", F.posexplode(F.arrays_zip(F.col("lines").alias("line"), following.alias("next"))).alias("first", "pair"))
+    both = F.when(F.col("pair.next").isNotNull(), F.struct((F.col("first") + 1).alias("last"), F.xxhash64("pair.line", "pair.next").alias("digest")))
+    alone = F.struct(F.col("first").alias("last"), F.xxhash64("pair.line").alias("digest"))
+    # Only a line with many characters can have many words.
+    long = (F.length("pair.line") > 2 * LONG_LINE_WORDS) & (word_count(F.col("pair.line")) > LONG_LINE_WORDS)
+    found = pairs.select("doc_id", "version", "first", F.explode(F.when(long, F.array(both, alone)).otherwise(F.array(both))).alias("chunk"))
+    return found.filter("chunk IS NOT NULL").select("doc_id", "version", "first", "chunk.last", "chunk.digest")
 
-        # One number holds the lines so far, in thousands, and their characters, which stay under 2 * LEAST_CHARS.
-        add = lambda sum, w: F.when(sum % 1000 >= LEAST_CHARS, sum).otherwise(sum + w + 1000)
-        found = lambda i: lambda sum: F.when(sum % 1000 >= LEAST_CHARS, i - 1 + F.floor(sum / 1000).cast("int"))
-        within = lambda i, most: F.aggregate(F.slice(weights, i + 1, most), F.lit(0), add, found(i))
 
-        def end(own: Column, i: Column) -> Column:
-            two = own + F.get(weights, i + 1)
-            # Most passages are short, and need no loop or a short one.
-            few = F.when(own >= LEAST_CHARS, i).when(two >= LEAST_CHARS, i + 1).when(two + F.get(weights, i + 2) >= LEAST_CHARS, i + 2)
-            return F.coalesce(few, within(i, 8), within(i, LEAST_CHARS))
+def same_document(a: DataFrame, b: DataFrame) -> Column:
+    return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["version"] == b["version"])
 
-        return F.transform(weights, end)
 
-    def both(ends: Column, starts: Column) -> Column:
-        final = F.size(ends) - 1
-        onward = F.transform(ends, lambda last, i: F.struct(i.alias("first"), last.alias("last")))
-        upto = F.transform(starts, lambda first, i: F.struct((final - first).alias("first"), (final - i).alias("last")))
-        # The others are among those onward.
-        return F.concat(F.filter(onward, lambda p: p["last"].isNotNull()), F.filter(upto, lambda p: F.get(ends, p["first"]) < p["last"]))
+def unlike_chunks(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The digests that chunks of different bytes share."""
+    places = repeated.groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "last", "digest")).alias("places"))
+    there = texts.join(places, same_document(texts, places)).select("places", bare_lines(F.col("text")).alias("lines"))
+    content = lambda p: F.array_join(F.slice("lines", p["first"] + 1, p["last"] - p["first"] + 1), "\n")
+    read = there.select(F.inline(F.transform("places", lambda p: F.struct(p["digest"].alias("digest"), content(p).alias("content")))))
+    return read.distinct().groupBy("digest").count().filter("count > 1").select("digest")
 
-    return let(F.transform(lines, weight), lambda w: let(reach(w), lambda ends: let(let(F.reverse(w), reach), lambda starts: both(ends, starts))))
 
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``version`` (a hash of the text) and ``passages``, the ``first`` and ``last`` lines of runs of chunks seen before.
 
-def passages(text: Column, with_text: bool = False) -> Column:
-    """``first`` and ``last`` line and ``digest`` of a text's shortest passages, and their ``passage`` if asked for.
-
-    White space at the end of lines does not count, as a passage may end its text or go on.
+    Of a chunk's occurrences the one in the smallest id, nearest to its start, stays.
     """
-
-    def described(lines: Column, hashes: Column) -> Column:
-        def one(p: Column) -> Column:
-            part = lambda of: F.slice(of, p["first"] + 1, p["last"] - p["first"] + 1)
-            more = [F.array_join(part(lines), "\n").alias("passage")] if with_text else []
-            return F.struct(p["first"].alias("first"), p["last"].alias("last"), F.xxhash64(part(hashes)).alias("digest"), *more)
-
-        return F.transform(shortest_passages(lines), one)
-
-    bare = F.transform(F.split(text, LINE_END), lambda line: F.rtrim(line, F.lit(" \t\r\n")))
-    return let(bare, lambda lines: let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: described(lines, hashes)))
-
-
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``version`` (a hash of the text) and ``removed``, the numbers of the lines in passages seen before.
-
-    Of a passage's occurrences the one in the smallest id, nearest to its start, stays.
-    """
-    texts = docs.filter("text IS NOT NULL")
-    places = materialize(texts.select("doc_id", F.xxhash64("text").alias("version"), F.inline(passages(F.col("text")))))
-    count = {"rows": F.count("*")}
-    place = F.struct("doc_id", "version", "first")
-    repeated = materialize(places.groupBy("digest").agg(F.min(place).alias("kept"), F.count("*").alias("times")).filter("times > 1").drop("times"), observe=count)
-    # Different passages of one digest all stay.
-    found = texts.select(F.inline(passages(F.col("text"), with_text=True))).select("digest", "passage")
-    found = found.join(broadcast_if_small(repeated.select("digest"), count["rows"]), "digest")
-    equal = materialize(found.groupBy("digest").agg(F.min("passage").alias("a"), F.max("passage").alias("b")).filter("a = b").select("digest"))
-    again = places.join(broadcast_if_small(repeated.join(equal, "digest"), count["rows"]), "digest")
-    # Where a passage overlaps its own first occurrence, only what lies behind that goes.
+    texts = docs.filter("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("version"), "text")
+    places = materialize(chunks(texts))
+    firsts = places.groupBy("digest").agg(F.min(F.struct("doc_id", "version", "first")).alias("kept"), F.count("*").alias("times")).filter("times > 1")
+    repeated = materialize(places.join(firsts.drop("times"), "digest"))
+    release(places)
+    unlike = materialize(unlike_chunks(texts, repeated))
+    # Where a chunk overlaps its own first occurrence, only what lies behind that goes.
     same = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("version") == F.col("kept.version"))
     behind = F.when(same, F.greatest("first", F.col("kept.first") + F.col("last") - F.col("first") + 1)).otherwise(F.col("first"))
-    removed = again.withColumn("first", behind).filter("first <= last").groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "last")).alias("removed"))
-    numbers = F.flatten(F.transform("removed", lambda r: F.sequence(r["first"], r["last"])))
-    return removed.select("doc_id", "version", F.sort_array(F.array_distinct(numbers)).alias("removed"))
+    again = repeated.join(unlike, "digest", "left_anti").withColumn("first", behind).filter("first <= last")
+    lines = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))))
+    found = materialize(again.groupBy("doc_id", "version").agg(lines.alias("lines")))
+    release(repeated, unlike)
+    edge = lambda step: F.filter("lines", lambda line, i: ~F.get("lines", i + step).eqNullSafe(line + step))
+    return found.select("doc_id", "version", F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last")).alias("passages"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """The documents as ``document``, with ``kept``, the text without passages seen before, and ``removed``.
+    """The documents as ``document``, with ``kept``, the text without passages seen before, and ``removed``, their ``first`` and ``last`` lines.
 
-    ``removed`` has the numbers of the lines that went, and is null where none
-    did. Null texts stay null. Rows that repeat an id and text count as one
-    document, and are treated alike.
+    ``removed`` is empty where nothing went. Null texts stay null. Rows that
+    repeat an id and text count as one document, and are treated alike.
     """
-    seen = repeated_lines(docs)
-    rows = docs.select(F.struct(*docs.columns).alias("document"), "text", F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_version"))
-    joined = rows.join(seen, rows["_id"].eqNullSafe(seen["doc_id"]) & (rows["_version"] == seen["version"]), "left")
+    seen = repeated_passages(docs)
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "text", "doc_id", F.xxhash64("text").alias("version"))
+    joined = rows.join(seen, same_document(rows, seen), "left").select("document", "text", "passages")
+    part = lambda lines, first, last: F.array_join(F.slice(lines, first + 1, last - first + 1), "")
+
+    def cut(lines: Column) -> Column:
+        long = F.filter("passages", lambda p: F.length(part(lines, p["first"], p["last"])) >= LEAST_CHARS)
+        return let(long, lambda gone: F.struct(rest(lines, gone).alias("kept"), gone.alias("removed")))
 
     def rest(lines: Column, gone: Column) -> Column:
-        """The lines between each removed one and the one before, and those after the last."""
-        before = lambda i: F.coalesce(F.get(gone, i - 1), F.lit(-1))
-        between = F.transform(gone, lambda line, i: F.array_join(F.slice(lines, before(i) + 2, line - before(i) - 1), ""))
-        return F.array_join(between, "")
+        """The lines between each passage and the one before, and those after the last."""
+        before = lambda i: F.coalesce(F.get(gone, i - 1)["last"], F.lit(-1))
+        between = F.transform(gone, lambda p, i: part(lines, before(i) + 1, p["first"] - 1))
+        return F.concat(F.array_join(between, ""), part(lines, before(F.size(gone)) + 1, F.size(lines) - 1))
 
-    cut = let(F.split("text", LINE_END), lambda lines: let(F.concat("removed", F.array(F.size(lines))), lambda gone: rest(lines, gone)))
-    return joined.select("document", F.when(F.col("removed").isNull(), F.col("text")).otherwise(cut).alias("kept"), "removed")
+    result = joined.select("document", "text", F.when(F.col("passages").isNotNull(), let(F.split("text", LINE_END), cut)).alias("cut"))
+    return result.select("document", F.coalesce("cut.kept", "text").alias("kept"), F.coalesce("cut.removed", F.array()).alias("removed"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without passages that stand in an earlier document, and how many passages and lines went."""
-    starts = F.filter("removed", lambda line, i: ~F.get("removed", i - 1).eqNullSafe(line - 1))
+    lines = F.aggregate("removed", F.lit(0), lambda n, p: n + p["last"] - p["first"] + 1)
     return without_repeats(table(spark, folder, "documents")).select(
-        "document.doc_id", F.col("kept").alias("text"), F.coalesce(F.size(starts), F.lit(0)).alias("removed_chunks"), F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines")
+        "document.doc_id", F.col("kept").alias("text"), F.size("removed").alias("removed_chunks"), lines.alias("removed_lines")
     )
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with their texts cut; those of which nothing is left go."""
-    rest = without_repeats(docs).filter("removed IS NULL OR trim(kept) <> ''")
+    rest = without_repeats(docs).filter("size(removed) = 0 OR trim(kept) <> ''")
     changed = {"text": F.col("kept")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("removed").isNull(), F.col("document.n_chars")).otherwise(F.length("kept"))
+        changed["n_chars"] = F.when(F.size("removed") == 0, F.col("document.n_chars")).otherwise(F.length("kept"))
     return rest.select(*[changed.get(name, F.col("document")[name]).alias(name) for name in docs.columns])
