@@ -20,7 +20,7 @@ from themeflow.session import materialize, release
 LINE_END = r"(?<=[\n ])(?<=\n|[.!?] )(?=[^\r\n])"
 #: Repeated lines with fewer characters than this are no passage, and stay.
 LEAST_CHARS = 80
-#: A line of more words than this is a chunk by itself.
+#: A line of more words than this, parted by blanks, is a chunk by itself.
 LONG_LINE_WORDS = 50
 
 
@@ -29,17 +29,25 @@ def bare_lines(text: Column) -> Column:
     return F.transform(F.split(text, LINE_END), lambda line: F.rtrim(line, F.lit(" \t\r\n")))
 
 
-def chunks(texts: DataFrame) -> DataFrame:
-    """``doc_id``, ``version``, ``first`` and ``last`` line and ``digest`` of every chunk."""
+def hash_lines(texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``version`` and number (``first``) of every line, the hash of it and the next (``pair``), and of many words alone (``alone``)."""
     lines = texts.select("doc_id", "version", bare_lines(F.col("text")).alias("lines"))
     following = F.slice("lines", F.lit(2), F.size("lines"))
-    pairs = lines.select("doc_id", "version", F.posexplode(F.arrays_zip(F.col("lines").alias("line"), following.alias("next"))).alias("first", "pair"))
-    both = F.when(F.col("pair.next").isNotNull(), F.struct((F.col("first") + 1).alias("last"), F.xxhash64("pair.line", "pair.next").alias("digest")))
-    alone = F.struct(F.col("first").alias("last"), F.xxhash64("pair.line").alias("digest"))
-    # Only a line with many characters can have many words.
-    long = (F.length("pair.line") > 2 * LONG_LINE_WORDS) & (word_count(F.col("pair.line")) > LONG_LINE_WORDS)
-    found = pairs.select("doc_id", "version", "first", F.explode(F.when(long, F.array(both, alone)).otherwise(F.array(both))).alias("chunk"))
-    return found.filter("chunk IS NOT NULL").select("doc_id", "version", "first", "chunk.last", "chunk.digest")
+    both = lines.select("doc_id", "version", F.posexplode(F.arrays_zip(F.col("lines").alias("line"), following.alias("next"))).alias("first", "both"))
+    line = F.col("both.line")
+    # Counting words is slow; only a line with many bytes and blanks can have many.
+    blanks = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    long = (F.octet_length(line) > 2 * LONG_LINE_WORDS) & (blanks >= LONG_LINE_WORDS) & (word_count(line) > LONG_LINE_WORDS)
+    return both.select(
+        "doc_id", "version", "first",
+        F.when(F.col("both.next").isNotNull(), F.xxhash64("both.line", "both.next")).alias("pair"), F.when(long, F.xxhash64(line)).alias("alone"),
+    )
+
+
+def chunks(hashes: DataFrame) -> DataFrame:
+    """``doc_id``, ``version``, ``first`` and ``last`` line and ``digest`` of every chunk."""
+    pairs = hashes.filter("pair IS NOT NULL").selectExpr("doc_id", "version", "first", "first + 1 AS last", "pair AS digest")
+    return pairs.union(hashes.filter("alone IS NOT NULL").selectExpr("doc_id", "version", "first", "first", "alone"))
 
 
 def same_document(a: DataFrame, b: DataFrame) -> Column:
@@ -48,9 +56,9 @@ def same_document(a: DataFrame, b: DataFrame) -> Column:
 
 def unlike_chunks(texts: DataFrame, repeated: DataFrame) -> DataFrame:
     """The digests that chunks of different bytes share."""
-    places = repeated.groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "last", "digest")).alias("places"))
+    places = repeated.groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", "last", "digest")).alias("places"))
     there = texts.join(places, same_document(texts, places)).select("places", bare_lines(F.col("text")).alias("lines"))
-    content = lambda p: F.array_join(F.slice("lines", p["first"] + 1, p["last"] - p["first"] + 1), "\n")
+    content = lambda p: F.concat(F.get("lines", p["first"]), F.lit("\n"), F.get("lines", p["last"]))
     read = there.select(F.inline(F.transform("places", lambda p: F.struct(p["digest"].alias("digest"), content(p).alias("content")))))
     return read.distinct().groupBy("digest").count().filter("count > 1").select("digest")
 
@@ -61,16 +69,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Of a chunk's occurrences the one in the smallest id, nearest to its start, stays.
     """
     texts = docs.filter("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("version"), "text")
-    places = materialize(chunks(texts))
+    hashes = materialize(hash_lines(texts))
+    places = chunks(hashes)
     firsts = places.groupBy("digest").agg(F.min(F.struct("doc_id", "version", "first")).alias("kept"), F.count("*").alias("times")).filter("times > 1")
     repeated = materialize(places.join(firsts.drop("times"), "digest"))
-    release(places)
+    release(hashes)
     unlike = materialize(unlike_chunks(texts, repeated))
     # Where a chunk overlaps its own first occurrence, only what lies behind that goes.
     same = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("version") == F.col("kept.version"))
     behind = F.when(same, F.greatest("first", F.col("kept.first") + F.col("last") - F.col("first") + 1)).otherwise(F.col("first"))
     again = repeated.join(unlike, "digest", "left_anti").withColumn("first", behind).filter("first <= last")
-    lines = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))))
+    lines = F.sort_array(F.array_union(F.collect_list("first"), F.collect_list("last")))  # a chunk has two lines at most
     found = materialize(again.groupBy("doc_id", "version").agg(lines.alias("lines")))
     release(repeated, unlike)
     edge = lambda step: F.filter("lines", lambda line, i: ~F.get("lines", i + step).eqNullSafe(line + step))
