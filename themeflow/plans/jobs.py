@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeflow.config import DEFAULTS, Settings
-from themeflow.operators import backfill, correlation, features, history, linkage, measures, model, quality, reports, returns, signals
+from themeflow.operators import backfill, correlation, features, history, lead_lag, linkage, measures, model, quality, reports, returns, signals, walk_forward
 from themeflow.operators import investor_lead as lead
 from themeflow.session import materialize, new_store
 from themeflow.sources import files, ingest, vendor, versions
@@ -214,6 +214,34 @@ def theme_stability(spark: SparkSession, data_dir: str, k: int = DEFAULTS.n_clus
     return history.theme_stability(theme_history(spark, data_dir, k, store, settings))
 
 
+def _period_signals(spark: SparkSession, data_dir: str, k: int, settings: Settings) -> walk_forward.PeriodSignals:
+    """Signals of the themes known before each backtest period."""
+    bars = materialize(vendor.clean_bars(vendor.read_bars(spark, data_dir)))
+    spans = walk_forward.periods(bars, settings.n_folds)
+    if not spans:
+        raise ValueError("too few sessions for a backtest")
+    themes = materialize(walk_forward.period_themes(spark, materialize(returns.aligned_returns(bars)), spans, k, settings))
+    flows = measures.flow_ratios(vendor.flow_days(vendor.read_flows(spark, data_dir)))
+    return walk_forward.period_signals(measures.bar_measures(bars, settings.surge_window), flows, themes, spans, k)
+
+
+def walk_forward_run(spark: SparkSession, data_dir: str, k: int = DEFAULTS.n_clusters, settings: Settings = DEFAULTS) -> DataFrame:
+    """Cluster, build signals and train as of five past dates, and set each prediction beside what the theme then gained."""
+    return walk_forward.predictions(_period_signals(spark, data_dir, k, settings), settings)
+
+
+def threshold_tuning(spark: SparkSession, data_dir: str, k: int = DEFAULTS.n_clusters, settings: Settings = DEFAULTS) -> DataFrame:
+    """Thresholds of the combined signal chosen on past days and tested on the period that follows."""
+    return walk_forward.threshold_tuning(_period_signals(spark, data_dir, k, settings), settings)
+
+
+def theme_lead_lag(spark: SparkSession, data_dir: str, k: int = DEFAULTS.n_clusters, store: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """How strongly a surge in one theme's traded value is followed by one in another's, one to five sessions later."""
+    cluster_map = build_theme_clusters(spark, data_dir, k, store, settings)
+    bars = vendor.clean_bars(vendor.read_bars(spark, data_dir))
+    return lead_lag.theme_lead_lag(measures.bar_measures(bars, settings.surge_window), cluster_map, settings.lookahead)
+
+
 def recluster_report(
     spark: SparkSession, data_dir: str, k: int = 5, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
