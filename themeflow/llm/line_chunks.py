@@ -18,6 +18,8 @@ from themeflow.session import materialize, release
 
 #: A line ends after a newline or a sentence, and keeps its end and the empty lines that follow.
 LINE_END = r"(?<=[\n ])(?<=\n|[.!?] )(?=[^\r\n])"
+#: The last character of the same lines.
+LAST_OF_LINE = r"[\n ](?<=\n|[.!?] )(?=[^\r\n])"
 #: Repeated lines with fewer characters than this are no passage, and stay.
 LEAST_CHARS = 80
 #: A line of more words than this, parted by blanks, is a chunk by itself.
@@ -26,7 +28,8 @@ LONG_LINE_WORDS = 50
 
 def bare_lines(text: Column) -> Column:
     """The lines of a text without the white space at their ends, as a passage may end its text or go on."""
-    return F.transform(F.split(text, LINE_END), lambda line: F.rtrim(line, F.lit(" \t\r\n")))
+    more = lambda line: line.endswith("\n") | line.endswith(" ") | line.endswith("\r")
+    return F.transform(F.split(text, LAST_OF_LINE), lambda line: F.when(more(line), F.rtrim(line, F.lit(" \t\r\n"))).otherwise(line))
 
 
 def hash_lines(texts: DataFrame) -> DataFrame:
