@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from themeflow.config import DEFAULTS
@@ -299,7 +299,7 @@ def theme_breadth(bar_rows: DataFrame, cluster_map: DataFrame, threshold: float
 
 
 def signal_backtest(
-    signals: DataFrame, lookahead: int = DEFAULTS.lookahead, threshold: float = DEFAULTS.label_threshold
+    signals: DataFrame, lookahead: int = DEFAULTS.lookahead, threshold: float = DEFAULTS.label_threshold, counted: Column | None = None
 ) -> DataFrame:
     """Forward theme returns after combined-signal days against all days.
 
@@ -310,12 +310,13 @@ def signal_backtest(
     forward return of all days and of signal days, ``edge`` = their
     difference, and the share of days (all, signal) whose forward return
     reaches ``threshold``. Signal means are null for a theme with no signal
-    day. One rollup aggregation yields both the theme rows and the pooled row.
+    day. ``counted`` limits the days that are judged. One rollup aggregation
+    yields both the theme rows and the pooled row.
     """
     fwd = full_forward_sum("cluster_return", by_cluster(), lookahead)
-    rows = signals.select("cluster", "combined_signal", fwd.alias("forward_return")).where(
-        F.col("forward_return").isNotNull()
-    )
+    rows = signals.withColumn("forward_return", fwd).where(F.col("forward_return").isNotNull())
+    if counted is not None:
+        rows = rows.where(counted)
     sig = F.col("combined_signal")
     hit = (F.col("forward_return") >= F.lit(threshold)).cast("double")
     totals = rows.rollup("cluster").agg(

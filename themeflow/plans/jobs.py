@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeflow.config import DEFAULTS, Settings
-from themeflow.operators import backfill, correlation, features, history, lead_lag, linkage, measures, model, quality, reports, returns, signals, walk_forward
+from themeflow.operators import backfill, correlation, features, history, lead_lag, linkage, measures, model, quality, reports, returns, signals, significance, walk_forward
 from themeflow.operators import investor_lead as lead
 from themeflow.session import materialize, new_store
 from themeflow.sources import files, ingest, vendor, versions
@@ -421,9 +421,32 @@ def theme_breadth(
     return reports.theme_breadth(measures.bar_measures(bars, settings.surge_window), cluster_map, settings.energy_threshold)
 
 
+def _history_signals(spark: SparkSession, data_dir: str, k: int, store: str | None, settings: Settings) -> walk_forward.PeriodSignals:
+    """Signals of every theme snapshot, each to be judged from the day after its date to the next snapshot's date."""
+    themes = theme_history(spark, data_dir, k, store, settings)
+    dates = [row[0] for row in themes.select("as_of").distinct().orderBy("as_of").collect()]  # one per 60 sessions
+    day = dt.timedelta(days=1)
+    spans = [walk_forward.Period(i, date + day, end) for i, (date, end) in enumerate(zip(dates, [*dates[1:], dt.date.max]), 1)]
+    if not spans:
+        raise ValueError(f"no date with at least {k} tickers to group into themes")
+    place = F.array_position(F.array(*map(F.lit, dates)), F.col("as_of")).cast("int")
+    bars = measures.bar_measures(vendor.clean_bars(vendor.read_bars(spark, data_dir)), settings.surge_window)
+    flows = measures.flow_ratios(vendor.flow_days(vendor.read_flows(spark, data_dir)))
+    return walk_forward.period_signals(bars, flows, themes.select(place.alias("period"), "ticker", "cluster"), spans, k)
+
+
 def signal_backtest(
     spark: SparkSession, data_dir: str, k: int = DEFAULTS.n_clusters, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """A full run's signals checked against what followed: forward theme returns after signal days versus all days."""
-    signals_table = clustered_signals(spark, data_dir, k, store, settings)
-    return reports.signal_backtest(signals_table, settings.lookahead, settings.label_threshold)
+    """Forward theme returns after combined-signal days versus all days, with the themes known on each day.
+
+    One row per snapshot (``as_of``) and theme, and one with nulls for all days together.
+    """
+    found = _history_signals(spark, data_dir, k, store, settings)
+    rows = reports.signal_backtest(found.every, settings.lookahead, settings.label_threshold, found.inside())
+    return found.named(rows).select(F.date_sub("span.start", 1).alias("as_of"), *rows.columns)
+
+
+def signal_significance(spark: SparkSession, data_dir: str, k: int = DEFAULTS.n_clusters, store: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """The extra five-session theme return after each signal's days, with a 95% interval, on the themes known on each day."""
+    return significance.signal_significance(materialize(walk_forward.judged_days(_history_signals(spark, data_dir, k, store, settings), settings)))

@@ -91,5 +91,8 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
+def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
+    """Reload a saved model in the active session, or in ``spark``, which then becomes the active one."""
+    if spark is not None:
+        spark.createDataFrame([], "x int")  # a session that makes a table becomes the active one
     return PipelineModel.load(path)
