@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from themeflow.config import DEFAULTS
 from themeflow.functions.columns import carried, simple_return
+from themeflow.session import materialize
 
 
 def session_calendar(clean_bars: DataFrame) -> DataFrame:
@@ -44,8 +45,27 @@ def aligned_returns(clean_bars: DataFrame) -> DataFrame:
         "close_filled",
         simple_return(F.col("close_filled"), F.lag("close_filled").over(w)).alias("ret"),
     )
-    kept = rets.where(F.col("ret").isNotNull()).select("date").distinct()
-    return rets.join(kept, "date", "left_semi").select("ticker", "date", "close_filled", "ret")
+    # A date has one row per ticker; counting on the rows themselves spares computing the panel twice.
+    known = F.count("ret").over(Window.partitionBy("date"))
+    return rets.withColumn("_known", known).where("_known > 0").select("ticker", "date", "close_filled", "ret")
+
+
+def recent_panel(clean_bars: DataFrame, window: int = DEFAULTS.correlation_window) -> DataFrame:
+    """A stored return panel that holds the latest ``window`` dates of ``aligned_returns``, and all its tickers.
+
+    Bars before the window count only by each ticker's last close. Should
+    dates without any return leave too few, the whole panel is built.
+    """
+    latest = session_calendar(clean_bars).orderBy(F.desc("date")).limit(window + 1)
+    edge = latest.agg(F.min("date"), F.count("*")).first()
+    if edge[1] > window:
+        known = F.when(F.col("close").isNotNull(), F.col("trade_date"))
+        seeds = clean_bars.where(F.col("trade_date") <= edge[0]).groupBy("ticker").agg(F.lit(edge[0]).alias("trade_date"), F.max_by("close", known).alias("close"))
+        inside = clean_bars.where(F.col("trade_date") > edge[0]).select("ticker", "trade_date", "close")
+        panel = materialize(aligned_returns(materialize(inside.unionByName(seeds))))
+        if panel.select("date").distinct().count() >= window:
+            return panel
+    return materialize(aligned_returns(clean_bars))
 
 
 def recent_sessions(returns: DataFrame, window: int = DEFAULTS.correlation_window) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeflow.config import DEFAULTS, Settings
-from themeflow.operators import backfill, correlation, features, history, lead_lag, linkage, measures, model, quality, reports, returns, signals, significance, walk_forward
+from themeflow.operators import backfill, correlation, features, history, lead_lag, linkage, listings, measures, model, quality, reports, returns, signals, significance, walk_forward
 from themeflow.operators import investor_lead as lead
 from themeflow.session import materialize, new_store
 from themeflow.sources import files, ingest, vendor, versions
@@ -161,7 +161,7 @@ def market_residuals(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def _distances(spark: SparkSession, bars: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    panel = materialize(returns.aligned_returns(vendor.clean_bars(bars)))
+    panel = returns.recent_panel(vendor.clean_bars(bars), settings.correlation_window)
     sessions = materialize(returns.recent_sessions(panel, settings.correlation_window))
     residuals = returns.market_residuals(panel, sessions)
     tickers = materialize(panel.select("ticker").distinct())
@@ -328,6 +328,11 @@ def ticker_names_io(spark: SparkSession, data_dir: str, store: str | None = None
     return files.read_ticker_names(spark, f"{out}/ticker_names")
 
 
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company's names and markets with their dates, delisted ones included."""
+    return listings.listing_history(vendor.read_listings(spark, data_dir))
+
+
 def dedupe_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dedupe_watchlist(vendor.read_watchlist(spark, data_dir))
 
