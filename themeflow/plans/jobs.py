@@ -235,6 +235,13 @@ def threshold_tuning(spark: SparkSession, data_dir: str, k: int = DEFAULTS.n_clu
     return walk_forward.threshold_tuning(_period_signals(spark, data_dir, k, settings), settings)
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str, k: int = DEFAULTS.n_clusters, settings: Settings = DEFAULTS) -> DataFrame:
+    """The daily stock recommendations replayed over past periods, each pick's five-session return beside the market's."""
+    found = _period_signals(spark, data_dir, k, settings)
+    bars = vendor.clean_bars(vendor.read_bars(spark, data_dir))
+    return walk_forward.recommendation_backtest(walk_forward.predictions(found, settings), found.themes, bars, settings)
+
+
 def theme_lead_lag(spark: SparkSession, data_dir: str, k: int = DEFAULTS.n_clusters, store: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """How strongly a surge in one theme's traded value is followed by one in another's, one to five sessions later."""
     cluster_map = build_theme_clusters(spark, data_dir, k, store, settings)
