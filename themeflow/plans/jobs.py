@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeflow.config import DEFAULTS, Settings
-from themeflow.operators import backfill, correlation, features, history, lead_lag, linkage, listings, measures, model, quality, reports, returns, signals, significance, walk_forward
+from themeflow.operators import backfill, correlation, features, history, known_signals, lead_lag, linkage, listings, measures, model, quality, reports, returns, signals, significance, theme_counts, walk_forward
 from themeflow.operators import investor_lead as lead
 from themeflow.session import materialize, new_store
 from themeflow.sources import files, ingest, vendor, versions
@@ -256,6 +256,13 @@ def recluster_report(
     return linkage.cluster_membership_counts(build_theme_clusters(spark, data_dir, k, store, settings))
 
 
+def theme_count_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How cleanly the tickers fall into 2 to 30 themes, to choose the number of themes by."""
+    pairs, tickers = _distances(spark, vendor.read_bars(spark, data_dir), settings)
+    steps = materialize(linkage.average_linkage(spark, pairs, tickers))
+    return theme_counts.theme_count_scores(spark, pairs, tickers, steps)
+
+
 def clustered_signals(
     spark: SparkSession, data_dir: str, k: int = DEFAULTS.n_clusters, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -267,6 +274,17 @@ def clustered_signals(
     )
 
 
+def point_in_time_signals(
+    spark: SparkSession, data_dir: str, k: int = DEFAULTS.n_clusters, store: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The signals of a full run beside what had been delivered of them by each evening, to see which could be acted on."""
+    out = _store(spark, store, "point-in-time")
+    final = clustered_signals(spark, data_dir, k, out, settings)
+    cluster_map = files.read_cluster_map(spark, f"{out}/cluster_map")
+    known = known_signals.known_signals(vendor.read_bars(spark, data_dir), vendor.read_flows(spark, data_dir), cluster_map, settings)
+    return known_signals.beside_final(known, final)
+
+
 # ---------------------------------------------------------------- model
 
 
@@ -381,6 +399,16 @@ def streaming_ticker_measures(spark: SparkSession, data_dir: str, store: str | N
     )
 
 
+def late_feed_alerts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Stream bars and flows and list every ticker whose session was not delivered by the end of its day."""
+    from themeflow.streaming import late_feeds
+
+    out = _store(spark, store, "late-feeds")
+    return late_feeds.late_feed_alerts(
+        spark, vendor.table_path(data_dir, "bars"), vendor.table_path(data_dir, "flows"), vendor.read_listings(spark, data_dir), out
+    )
+
+
 # ---------------------------------------------------------------- a whole run
 
 
