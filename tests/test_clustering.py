@@ -76,6 +76,16 @@ def test_matches_sequential_linkage_with_ties(spark, seed):
     assert [round(h, 9) for *_, h, _ in [(a, b, h, s) for a, b, h, s in got]] == [round(h, 9) for _, _, h, _ in want]
 
 
+def test_rounds_of_a_single_merge(spark):
+    # Each ticker lies twice as far out as the one before, so only one pair is mutual at a time and most pairs stay as they are.
+    names = [f"{i:06d}" for i in range(18)]
+    d = {(a, b): float(2 ** int(b) - 2 ** int(a)) for a, b in itertools.combinations(names, 2)}
+    got, _, _ = spark_linkage(spark, names, d)
+    want = sequential_linkage(names, d)
+    assert [(a, b, s) for a, b, _, s in got] == [(a, b, s) for a, b, _, s in want]
+    assert [h for *_, h, _ in got] == pytest.approx([h for *_, h, _ in want])
+
+
 def test_heights_never_decrease(spark):
     rnd = random.Random(7)
     names = [f"T{i:02d}" for i in range(12)]

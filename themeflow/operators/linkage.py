@@ -8,21 +8,22 @@ round can merge at once and the tree equals the one-merge-at-a-time
 result (see Sumengen et al., "Scaling Hierarchical Agglomerative Clustering
 to Billion-sized Datasets", 2021).
 
-State is the pair table ``(a, b, dsum, cnt)`` over current clusters, where a
-cluster is named by its smallest ticker, ``dsum`` is the exact decimal sum of
-member-pair distances and ``cnt`` the number of member pairs, so the
-average linkage distance is ``dsum / cnt`` and merging is a relabel plus a
-group-by sum. Pairs are totally ordered by ``(distance, a, b)``, which is
-the tie rule of the sequential algorithm. Each round:
-
-1. every cluster picks its smallest pair (a partial-aggregated group-by);
-2. pairs picked from both ends are merged, the smaller name surviving;
-3. the pair table is relabelled, self-pairs dropped and sums regrouped.
-
-A round is one SQL statement whose result (pairs, clusters and the round's
-merges so far in one tagged table) is written to the shared checkpoint
-folder, which cuts the lineage; its row counts are observed during that
-write, and the round before is deleted.
+Pairs ``(a, b, dsum, cnt, born)`` join current clusters, where a cluster is
+named by its smallest ticker, ``dsum`` is the exact decimal sum of member-pair
+distances and ``cnt`` the number of member pairs, so the average linkage
+distance is ``dsum / cnt`` and merging is a relabel plus a group-by sum. Pairs
+are totally ordered by ``(distance, a, b)``, which is the tie rule of the
+sequential algorithm. Each round:
+
+1. every cluster picks its smallest pair (a partial-aggregated group-by), and
+   clusters that picked the same one merge under the smaller name. The result,
+   one row per cluster, is stored;
+2. the pairs of merged clusters are relabelled and regrouped, and only they are
+   written. Pairs of other clusters stay in their files, and rows written
+   before one of their clusters last changed (``born``) no longer count. Once
+   such rows would make up half of the table, the round writes all pairs anew.
+
+Both results go to the shared checkpoint folder, which cuts the lineage.
 
 The sequential merge order is recovered without replaying it: a merge's
 effective key is the largest ordering key in its subtree, and sorting by
@@ -32,6 +33,8 @@ make it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,116 +43,78 @@ from themeflow.session import checkpoint_root, materialize, release, shuffle_par
 SUM_TYPE = "decimal(38,18)"
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return materialize(df)
-
-
-KEY_TYPE = "struct<h:double,l:string,r:string>"
-
-# One table carries a round's whole state, told apart by ``kind``: the pair
-# table over current clusters, the current clusters with their sizes, and
-# the merges made in the round. Writing it once per round cuts the lineage
-# with a single job.
-STATE_TYPES = {
-    "a": "string",
-    "b": "string",
-    "dsum": SUM_TYPE,
-    "cnt": "bigint",
-    "size": "bigint",
-    "ekey": KEY_TYPE,
-    "round": "int",
-    "height": "double",
-}
-
-
-def _rows(kind: str, **cols) -> list:
-    types = STATE_TYPES
-    out = []
-    for name in ["kind", *STATE_TYPES]:
-        if name == "kind":
-            out.append(F.lit(kind).alias("kind"))
-        elif name in cols:
-            out.append(cols[name].cast(types[name]).alias(name))
-        else:
-            out.append(F.lit(None).cast(types[name]).alias(name))
-    return out
-
-
-def _initial_state(distances: DataFrame, tickers: DataFrame) -> DataFrame:
-    pairs = distances.select(
-        *_rows("pair", a=F.col("ticker_a"), b=F.col("ticker_b"), dsum=F.col("distance"), cnt=F.lit(1))
-    )
-    clusters = tickers.select("ticker").distinct().select(*_rows("cluster", a=F.col("ticker"), size=F.lit(1)))
-    return pairs.unionByName(clusters)
-
-
-ROUND_SQL = """
-WITH pairs AS (SELECT a, b, dsum, cnt FROM {state} WHERE kind = 'pair'),
-clusters AS (SELECT a AS id, size, ekey FROM {state} WHERE kind = 'cluster'),
-keyed AS (SELECT named_struct('h', CAST(dsum / cnt AS DOUBLE), 'l', a, 'r', b) AS k FROM pairs),
-ends AS (SELECT k.l AS x, k FROM keyed UNION ALL SELECT k.r AS x, k FROM keyed),
-nearest AS (SELECT x, min(k) AS k FROM ends GROUP BY x),
-mutual AS (SELECT k FROM nearest GROUP BY k HAVING count(*) = 2),
-merged AS (
-  SELECT m.k.l AS left_min, m.k.r AS right_min, m.k.h AS height,
-         ca.size + cb.size AS size, greatest(m.k, ca.ekey, cb.ekey) AS ekey
-  FROM mutual m JOIN clusters ca ON m.k.l = ca.id JOIN clusters cb ON m.k.r = cb.id),
-moved AS (
-  SELECT coalesce(ra.left_min, p.a) AS x, coalesce(rb.left_min, p.b) AS y, p.dsum, p.cnt
-  FROM pairs p
-  LEFT JOIN merged ra ON p.a = ra.right_min
-  LEFT JOIN merged rb ON p.b = rb.right_min),
-new_pairs AS (
-  SELECT least(x, y) AS a, greatest(x, y) AS b, sum(dsum) AS dsum, sum(cnt) AS cnt
-  FROM moved WHERE x <> y GROUP BY least(x, y), greatest(x, y)),
-kept AS (
-  SELECT c.id, c.size, c.ekey FROM clusters c
-  LEFT ANTI JOIN merged m1 ON c.id = m1.left_min
-  LEFT ANTI JOIN merged m2 ON c.id = m2.right_min)
-SELECT 'pair' AS kind, a, b, CAST(dsum AS {sum_type}) AS dsum, cnt,
-       CAST(NULL AS BIGINT) AS size, CAST(NULL AS {key_type}) AS ekey, CAST(NULL AS INT) AS round,
-       CAST(NULL AS DOUBLE) AS height
-FROM new_pairs
-UNION ALL SELECT 'cluster', id, NULL, NULL, NULL, size, ekey, NULL, NULL FROM kept
-UNION ALL SELECT 'cluster', left_min, NULL, NULL, NULL, size, ekey, NULL, NULL FROM merged
-UNION ALL SELECT 'merge', left_min, right_min, NULL, NULL, size, ekey, {round}, height FROM merged
-UNION ALL SELECT kind, a, b, dsum, cnt, size, ekey, round, height FROM {state} WHERE kind = 'merge'
+#: One in this many clusters merged means that about half of all pairs have changed.
+HALF_CHANGED = 7
+
+MERGE_SQL = """
+WITH keyed AS (SELECT named_struct('h', CAST(dsum / cnt AS DOUBLE), 'l', a, 'r', b) AS k FROM {pairs}),
+ends AS (SELECT k.l AS id, k FROM keyed UNION ALL SELECT k.r AS id, k FROM keyed),
+nearest AS (SELECT id, min(k) AS k FROM ends GROUP BY id),
+picked AS (
+  SELECT c.*, n.k, n.k IS NOT NULL AND count(*) OVER same = 2 AS mutual, sum(c.size) OVER same AS both, max(c.ekey) OVER same AS latest
+  FROM {clusters} c LEFT JOIN nearest n ON c.id = n.id
+  WINDOW same AS (PARTITION BY n.k))
+SELECT id, if(mutual, k.l, id) AS into, if(mutual, both, size) AS size, if(mutual, greatest(k, latest), ekey) AS ekey,
+       if(mutual, k.h, NULL) AS height, if(mutual, {round}, changed) AS changed, k IS NOT NULL AS paired
+FROM picked
 """
 
+LIVE_SQL = """
+SELECT p.* FROM {pairs} p JOIN {clusters} x ON p.a = x.id JOIN {clusters} y ON p.b = y.id
+WHERE p.born >= greatest(x.changed, y.changed)
+"""
 
-def _next_state(state: DataFrame, r: int) -> DataFrame:
-    """One round: every cluster's nearest pair, the mutual ones merged, pairs relabelled and regrouped."""
-    sql = ROUND_SQL.replace("{sum_type}", SUM_TYPE).replace("{key_type}", KEY_TYPE).replace("{round}", str(int(r)))
-    return state.sparkSession.sql(sql, state=state)
-
-
-def _kind_counts(r: int = 0) -> dict:
-    return {
-        "pairs": F.count_if(F.col("kind") == "pair"),
-        "merges": F.count_if((F.col("kind") == "merge") & (F.col("round") == r)),
-    }
+MOVE_SQL = """
+WITH moved AS (
+  SELECT least(x.into, y.into) AS a, greatest(x.into, y.into) AS b, p.dsum, p.cnt
+  FROM {pairs} p JOIN {merged} x ON p.a = x.id JOIN {merged} y ON p.b = y.id
+  WHERE x.into <> y.into AND ({whole} OR x.changed = {round} OR y.changed = {round}))
+SELECT a, b, CAST(sum(dsum) AS DECIMAL(38,18)) AS dsum, sum(cnt) AS cnt, {round} AS born FROM moved GROUP BY a, b
+"""
 
 
 def merge_rounds(spark: SparkSession, distances: DataFrame, tickers: DataFrame) -> DataFrame:
-    """All merges of the tree: ``(round, left_min, right_min, height, size, ekey)``.
+    """All merges of the tree: ``(round, left_min, right_min, height, size, ekey)``, from stored distances.
 
     Every round merges at least the globally closest pair, so there are at
     most N - 1 rounds; usually far fewer, as many pairs merge at once.
     """
     checkpoint_root(spark)
-    kinds = _kind_counts()
-    state = materialize(_initial_state(distances, tickers), observe=kinds)
-    r = 0
+    first = distances.select(F.col("ticker_a").alias("a"), F.col("ticker_b").alias("b"), F.col("distance").cast(SUM_TYPE).alias("dsum"), F.lit(1).cast("long").alias("cnt"), F.lit(0).alias("born"))
+    clusters = tickers.select(F.col("ticker").alias("id")).distinct().selectExpr(
+        "id", "1L AS size", "CAST(NULL AS STRUCT<h: DOUBLE, l: STRING, r: STRING>) AS ekey", "0 AS changed"
+    )
+    parts, rounds, written, merged_since = [first], [], [], 0
     # The pair table only shrinks, so the width fitting the first round fits all of them.
-    with shuffle_partitions(spark, 2 * kinds["pairs"]):
-        while kinds["pairs"] > 0:
-            r += 1
-            kinds = _kind_counts(r)
-            before, state = state, materialize(_next_state(state, r), observe=kinds)
-            release(before)
-            if kinds["merges"] == 0:
+    with shuffle_partitions(spark, 2 * distances.count()):
+        while True:
+            r = len(rounds) + 1
+            pairs = reduce(DataFrame.union, parts)
+            if len(parts) > 1:
+                pairs = spark.sql(LIVE_SQL, pairs=pairs, clusters=clusters)
+            seen = {"clusters": F.count("*"), "merges": F.count_if(F.col("id") != F.col("into")), "paired": F.count_if("paired")}
+            merged = materialize(spark.sql(MERGE_SQL, pairs=pairs, clusters=clusters, round=r), observe=seen)
+            rounds.append(merged)
+            if not seen["paired"]:
+                break
+            if not seen["merges"]:
                 raise RuntimeError("no mutual nearest neighbours found; distances must be comparable numbers")
-    return state.where(F.col("kind") == "merge").select("round", F.col("a").alias("left_min"), F.col("b").alias("right_min"), "height", "size", "ekey")
+            merged_since += seen["merges"]
+            whole = merged_since * HALF_CHANGED >= seen["clusters"]
+            left = {"pairs": F.count("*")}
+            moved = materialize(spark.sql(MOVE_SQL, pairs=pairs, merged=merged, whole=whole, round=r), observe=left)
+            if whole:
+                release(*written)
+                parts, written, merged_since = [], [], 0
+            parts.append(moved)
+            written.append(moved)
+            clusters = merged.where("id = into").select("id", "size", "ekey", "changed")
+            if whole and not left["pairs"]:
+                break
+        every = spark.read.schema(merged.schema).parquet(*[m.stored_at for m in rounds])
+        merges = materialize(every.where("id <> into").selectExpr("changed AS round", "into AS left_min", "id AS right_min", "height", "size", "ekey"))
+    release(*written, *rounds)
+    return merges
 
 
 def order_merges(merges: DataFrame) -> DataFrame:
@@ -186,7 +151,7 @@ def apply_merges(spark: SparkSession, merges: DataFrame, tickers: DataFrame, n:
     """``(ticker, root)`` for the ``n`` given tickers after the given merges; ``root`` is the smallest member."""
     applied = merges.select(F.col("right_min").alias("ticker"), F.col("left_min").alias("up"))
     with shuffle_partitions(spark, n):
-        labels = _checkpoint(
+        labels = materialize(
             tickers.select("ticker").distinct().join(applied, "ticker", "left").select(
                 "ticker", F.coalesce("up", "ticker").alias("root")
             )
