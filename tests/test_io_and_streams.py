@@ -109,6 +109,28 @@ def test_measure_refresh_matches_full_recompute(spark, sf0001, scratch):
     assert rows_of(got) == rows_of(want)
 
 
+def test_a_late_row_recomputes_its_own_ticker_only(spark, scratch, monkeypatch):
+    from themeflow.operators.measures import bar_measures
+    from themeflow.streaming import tables
+
+    days = sessions(50)
+    first = [bar(t, d, close=100 + i, volume=100 + i * ord(t)) for t in "ABC" for i, d in enumerate(days) if (t, i) != ("B", 27)]
+    late = [bar("B", days[27], close=90, volume=7000)]
+    cmap = spark.createDataFrame([("A", 0), ("B", 0), ("C", 1)], schemas.CLUSTER_MAP)
+    no_flows = flows_df(spark, [])
+    streams.incremental_signals_run(spark, bars_df(spark, first), no_flows, cmap, scratch)
+    computed = []
+
+    def watched(rows, *args, **kwargs):
+        computed.extend(r[0] for r in rows.select("ticker").distinct().collect())
+        return bar_measures(rows, *args, **kwargs)
+
+    monkeypatch.setattr(tables, "bar_measures", watched)
+    got = streams.incremental_signals_run(spark, bars_df(spark, late), no_flows, cmap, scratch)
+    assert computed == ["B"]
+    assert rows_of(got) == rows_of(jobs.build_cluster_signals(spark, bars_df(spark, first + late), no_flows, cmap, f"{scratch}/full"))
+
+
 def test_model_learns_a_planted_rule_and_survives_reload(spark, scratch):
     import random
 
