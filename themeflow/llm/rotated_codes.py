@@ -23,8 +23,10 @@ from themeflow.session import materialize, ship_package
 
 #: Neighbours of a query, and the spacing of the ids that are queries.
 NEIGHBOURS, QUERY_EVERY = 20, 20
-#: Width of the error bound in standard deviations of the estimate.
-BOUND = 3.0
+#: Width of the error bound in standard deviations of the estimate. A wider one misses fewer neighbours and scores more vectors.
+BOUND = 1.5
+#: Vectors scored first, as a multiple of the neighbours sought; the best of them set the floor for all others.
+FIRST = 8
 
 
 @cache
@@ -65,7 +67,7 @@ def estimated_best(best: int):
         norm, fit = there["norm"].to_numpy(), there["fit"].to_numpy()
         estimates = (queries @ rotation(length)).astype(np.float32) @ signs.T * (norm / fit / np.sqrt(length)).astype(np.float32)
         error = BOUND * norm * np.sqrt(np.maximum(1 - fit**2, 0) / max(length - 1, 1)) / fit
-        ids, first = there["vec_id"].to_numpy(), min(len(vectors), 2 * best)
+        ids, first = there["vec_id"].to_numpy(), min(len(vectors), FIRST * best)
         for own, query, estimate in zip(asked["vec_id"].to_pylist(), queries, estimates):
             likely = np.argpartition(-estimate, first - 1)[:first]
             exact = np.where(ids[likely] == own, -np.inf, (vectors[likely] * query).sum(1))
