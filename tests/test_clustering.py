@@ -86,6 +86,37 @@ def test_rounds_of_a_single_merge(spark):
     assert [h for *_, h, _ in got] == pytest.approx([h for *_, h, _ in want])
 
 
+@pytest.mark.parametrize("cells", [4, 60])
+def test_any_size_of_groups_gives_the_same_tree(spark, cells):
+    rnd = random.Random(cells)
+    names = [f"{i:06d}" for i in range(14)]
+    d = {(a, b): rnd.choice([0.0, 0.25, 0.5, 1.0, 1.0]) for a, b in itertools.combinations(names, 2)}
+    pairs = spark.createDataFrame([(a, b, v) for (a, b), v in d.items()], PAIR_COLS)
+    steps = linkage.average_linkage(spark, pairs, spark.createDataFrame([(n,) for n in names], "ticker string"), cells=cells)
+    want = sequential_linkage(names, d)
+    assert [(r["left_min"], r["right_min"], r["size"]) for r in steps.orderBy("step").collect()] == [(a, b, s) for a, b, _, s in want]
+
+
+def test_equal_tickers_need_no_round_each(spark):
+    # Delisted tickers have the same residuals, so all of them lie at distance 0 and point to the first.
+    names = [f"{i:06d}" for i in range(12)]
+    pairs = spark.createDataFrame([(a, b, 0.0) for a, b in itertools.combinations(names, 2)], PAIR_COLS)
+    merges = linkage.merge_rounds(spark, pairs, spark.createDataFrame([(n,) for n in names], "ticker string")).collect()
+    assert len(merges) == 11 and max(m["round"] for m in merges) <= 2
+
+
+def test_distances_as_rows_equal_the_pairs(spark):
+    rnd = random.Random(5)
+    rows = [(f"{i:06d}", [None if j < i % 3 else rnd.random() for j in range(8)]) for i in range(7)]
+    vectors = spark.createDataFrame(rows, "ticker string, vec array<double>")
+    pairs = {(r["ticker_a"], r["ticker_b"]): r["distance"] for r in correlation.pairwise_correlation(vectors, 3).collect()}
+    found = {}
+    for r in correlation.pairwise_correlation(vectors, 3, as_rows=True).collect():
+        found |= {(r["place"], r["first"] + j): d for j, d in enumerate(r["distances"])}
+    assert len(found) == 49
+    assert all(found[int(a), int(b)] == found[int(b), int(a)] == d for (a, b), d in pairs.items())
+
+
 def test_heights_never_decrease(spark):
     rnd = random.Random(7)
     names = [f"T{i:02d}" for i in range(12)]
