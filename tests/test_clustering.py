@@ -166,3 +166,12 @@ def test_pairwise_correlation_edge_cases_and_blocks(spark):
     assert got[("A", "B")]["correlation"] == pytest.approx(0.5)
     assert got[("A", "C")]["distance"] == 1.0
     assert got[("A", "D")]["n_common"] == 0 and got[("A", "D")]["distance"] == 1.0
+
+
+def test_nearest_neighbours_far_apart_by_name_merge_in_the_first_round(spark):
+    names = [f"{i:06d}" for i in range(12)]
+    d = {(a, b): 0.1 if int(b) - int(a) == 6 else 1.0 for a, b in itertools.combinations(names, 2)}
+    pairs = spark.createDataFrame([(a, b, v) for (a, b), v in d.items()], PAIR_COLS)
+    merges = linkage.merge_rounds(spark, pairs, spark.createDataFrame([(n,) for n in names], "ticker string"), cells=24).collect()
+    first = {(m["left_min"], m["right_min"]) for m in merges if m["round"] == 1}
+    assert {(names[i], names[i + 6]) for i in range(6)} <= first and len(merges) == 11
