@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from themeflow.operators import correlation, linkage
@@ -175,3 +176,11 @@ def test_nearest_neighbours_far_apart_by_name_merge_in_the_first_round(spark):
     merges = linkage.merge_rounds(spark, pairs, spark.createDataFrame([(n,) for n in names], "ticker string"), cells=24).collect()
     first = {(m["left_min"], m["right_min"]) for m in merges if m["round"] == 1}
     assert {(names[i], names[i + 6]) for i in range(6)} <= first and len(merges) == 11
+
+
+def test_stored_sums_take_twelve_bytes_each():
+    n = 4
+    exact = np.array([[0, 5, 9, 9], [5, 0, 9, 9], [9, 9, 0, 7], [9, 9, 7, 0]]) * ((1 << 31) - 1)
+    rows = pd.DataFrame({"place": range(n), "first": 0, "cells": [r.astype(float).tobytes() for r in exact]})
+    left = linkage._round("", linkage._first_rows(rows, 0), np.arange(n), np.arange(n), np.ones(n, dtype=np.int64)).dropna(subset="high")
+    assert [len(r["high"]) + len(r["low"]) for _, r in left.iterrows()] == [12 * n]
