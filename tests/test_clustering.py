@@ -184,3 +184,11 @@ def test_stored_sums_take_twelve_bytes_each():
     rows = pd.DataFrame({"place": range(n), "first": 0, "cells": [r.astype(float).tobytes() for r in exact]})
     left = linkage._round("", linkage._first_rows(rows, 0), np.arange(n), np.arange(n), np.ones(n, dtype=np.int64)).dropna(subset="high")
     assert [len(r["high"]) + len(r["low"]) for _, r in left.iterrows()] == [12 * n]
+
+
+def test_all_dot_products_of_two_blocks_equal_those_of_single_rows():
+    rows = np.random.default_rng(5).normal(size=(40, 60))
+    a, b = rows[:25], rows[10:]
+    expected = np.array([(x * b).sum(axis=1) for x in a])
+    assert (correlation._dot_rows(a, b) == expected).all()
+    assert (correlation._distance(correlation.correlate(a, b)[1])[range(10, 25), range(15)] == 0).all()
