@@ -106,6 +106,17 @@ def test_aligned_and_own_row_returns(spark):
     assert [r["daily_return"] for r in own] == [None, pytest.approx(0.1)]
 
 
+def test_stored_returns_are_the_aligned_ones_without_sorting_by_date(spark):
+    d1, d2, d3, d4 = sessions(4)
+    # No ticker has a return on the first two sessions: closes start on the second one.
+    rows = [bar("A", d1, close=None), bar("A", d2, close=100), bar("A", d4, close=110)] + [bar("B", d, close=50) for d in (d3, d4)]
+    b = bars_df(spark, rows)
+    stored = returns.stored_returns(b)
+    assert ordered(stored, "ticker", "date") == ordered(returns.aligned_returns(b), "ticker", "date")
+    assert {r["date"] for r in stored.collect()} == {d3, d4}
+    assert "Window" not in stored._jdf.queryExecution().toString()
+
+
 def test_return_after_zero_close_is_null(spark):
     d1, d2 = sessions(2)
     b = bars_df(spark, [bar("A", d1, close=0), bar("A", d2, close=100)])
