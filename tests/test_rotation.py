@@ -7,10 +7,12 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.frames import bar, bars_df, sessions
 from themeflow.operators import reports
-from themeflow.sources import schemas
+from themeflow.plans import jobs
+from themeflow.sources import schemas, vendor
 
 
 def test_rotation_shares_changes_and_ranks(spark):
@@ -115,3 +117,13 @@ def test_signal_backtest_matches_direct_computation(spark):
             assert row["signal_forward_return"] == pytest.approx(mean_sig)
             assert row["edge"] == pytest.approx(mean_sig - mean_all)
             assert row["signal_hit_rate"] == pytest.approx(hit_sig)
+
+
+@pytest.mark.parametrize("job", [jobs.theme_rotation_flows])
+def test_themes_and_their_measures_share_one_cleaning_of_the_bars(spark, sf0001, monkeypatch, job):
+    cleaned, clean = [], vendor.clean_bars
+    monkeypatch.setattr(vendor, "clean_bars", lambda bars: cleaned.append(1) or clean(bars))
+    two_themes = (F.crc32("ticker") % 2).cast("int").alias("cluster")
+    monkeypatch.setattr(jobs, "_themes", lambda spark, closes, k, settings: closes.select("ticker", two_themes).distinct())
+    assert job(spark, sf0001).count() > 0
+    assert len(cleaned) == 1
