@@ -119,7 +119,7 @@ def test_signal_backtest_matches_direct_computation(spark):
             assert row["signal_hit_rate"] == pytest.approx(hit_sig)
 
 
-@pytest.mark.parametrize("job", [jobs.theme_rotation_flows, jobs.theme_breadth, jobs.theme_lead_lag])
+@pytest.mark.parametrize("job", [jobs.theme_rotation_flows, jobs.theme_breadth, jobs.theme_lead_lag, jobs.clustered_signals])
 def test_themes_and_their_measures_share_one_cleaning_of_the_bars(spark, sf0001, monkeypatch, job):
     cleaned, clean = [], vendor.clean_bars
     monkeypatch.setattr(vendor, "clean_bars", lambda bars: cleaned.append(1) or clean(bars))
