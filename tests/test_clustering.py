@@ -192,3 +192,12 @@ def test_all_dot_products_of_two_blocks_equal_those_of_single_rows():
     expected = np.array([(x * b).sum(axis=1) for x in a])
     assert (correlation._dot_rows(a, b) == expected).all()
     assert (correlation._distance(correlation.correlate(a, b)[1])[range(10, 25), range(15)] == 0).all()
+
+
+def test_strips_of_any_height_give_the_same_dot_products(monkeypatch):
+    a, b = np.random.default_rng(6).normal(size=(2, 30, 61))
+    whole = np.array([(x * b).sum(axis=1) for x in a])
+    for cells in (1, 210, 1 << 14):
+        monkeypatch.setattr(correlation, "STRIP", cells)
+        assert np.allclose(correlation._dot_rows(a, b), whole, rtol=0, atol=1e-12)
+        assert (correlation._dot_rows(a, b) == correlation._dot_rows(b, a).T).all()
